@@ -102,3 +102,19 @@ def replayed_and_late_lines(spark: SparkSession, root: str) -> DataFrame:
 def class_balance_per_batch(spark: SparkSession, root: str) -> DataFrame:
     recs = Inputs(spark, root).records()
     return label_counts(recs, ["run_id", "batch_id", "mode"]).select("run_id", "batch_id", "mode", "label", "n_rows")
+
+
+# Reference SQL (DuckDB) for the replay and lateness report, for tests.
+REPLAYED_AND_LATE_LINES_SQL = """
+WITH l AS (SELECT line_id, run_id, seq, received_at FROM stream_lines WHERE seq IS NOT NULL),
+r AS (
+  SELECT l.*,
+         row_number() OVER (PARTITION BY run_id, seq ORDER BY received_at, line_id) AS copy_rank,
+         min(received_at) OVER (PARTITION BY run_id, seq) AS first_at,
+         EXISTS (SELECT 1 FROM l AS o WHERE o.run_id = l.run_id AND o.seq > l.seq AND o.received_at < l.received_at) AS is_late
+  FROM l
+)
+SELECT line_id, run_id, seq, copy_rank > 1 AS is_replay, is_late,
+       CAST(epoch_us(received_at) - epoch_us(first_at) AS DOUBLE) / 1e6 AS lag_seconds
+FROM r WHERE copy_rank > 1 OR is_late
+"""

@@ -16,6 +16,7 @@ from sentistream.functions.hashing import DEFAULT_WIDTH
 from sentistream.operators import lexicon as lx
 from sentistream.operators.features import record_vectors
 from sentistream.sources import payload
+from sentistream.session import checkpoint_root
 from sentistream.sources.tables import Tables
 
 RECORD_KEY = ["run_id", "batch_id", "row_id"]
@@ -40,11 +41,20 @@ class Inputs:
     # --- lexicon ---------------------------------------------------------
     @cached_property
     def lexicon(self) -> lx.Lexicon:
+        """Lemma map and stop set, computed once per job and checkpointed.
+
+        Both are lexicon-sized, so materializing them costs little and every
+        later join reads a short plan instead of rebuilding the map.
+        """
         t = self.tables
-        return lx.build_lexicon(
+        lex = lx.build_lexicon(
             t.noun_lemmas, t.lemma_exceptions, t.stop_words,
             t.count("noun_lemmas"), t.count("lemma_exceptions"), t.count("stop_words"),
         )
+        checkpoint_root(self.spark)
+        lex.lemmas = lex.lemmas.checkpoint(eager=True)
+        lex.stop = lex.stop.checkpoint(eager=True)
+        return lex
 
     # --- stream payloads -------------------------------------------------
     @property

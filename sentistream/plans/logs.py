@@ -68,3 +68,50 @@ def accuracy_moving_average(spark: SparkSession, root: str, span: int = 5) -> Da
         F.avg("accuracy").over(w).alias("avg_accuracy"),
         F.count("accuracy").over(w).cast("int").alias("n_used"),
     )
+
+
+# Reference SQL (DuckDB) stating what the log jobs return, for tests.
+_LOG_VALUES_CTE = r"""
+WITH f AS (
+  SELECT file_path, line_no,
+         regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS run_dir,
+         regexp_extract(file_path, '([^/]*)$', 1) AS file_name,
+         trim(line, ' ' || chr(9) || chr(13)) AS t
+  FROM metric_lines
+), g AS (
+  SELECT *, lower(regexp_extract(file_name, '^([A-Za-z]+)([0-9]+)\.[tT][xX][tT]$', 1)) AS model,
+         CAST(regexp_extract(file_name, '^([A-Za-z]+)([0-9]+)\.[tT][xX][tT]$', 2) AS INTEGER) AS batch_size
+  FROM f
+  WHERE regexp_full_match(file_name, '[A-Za-z]+[0-9]+\.[tT][xX][tT]') AND t <> ''
+), v AS (
+  SELECT run_dir, model, batch_size,
+         CAST(row_number() OVER (PARTITION BY file_path ORDER BY line_no) - 1 AS BIGINT) AS pos,
+         CASE WHEN isnan(TRY_CAST(t AS DOUBLE)) THEN NULL ELSE TRY_CAST(t AS DOUBLE) END AS value
+  FROM g
+), d AS (
+  SELECT run_dir, model, batch_size, CAST(pos // 3 AS BIGINT) AS batch_id, CAST(NULL AS BIGINT) AS n_rows,
+         max(value) FILTER (WHERE pos % 3 = 0) AS accuracy,
+         max(value) FILTER (WHERE pos % 3 = 1) AS precision,
+         max(value) FILTER (WHERE pos % 3 = 2) AS recall
+  FROM v GROUP BY ALL
+), o AS (
+  SELECT run_dir, model, batch_size, batch_id, CAST(batch_id * batch_size AS BIGINT) AS sample_offset,
+         accuracy, precision, recall
+  FROM d
+)
+"""
+
+METRIC_LOG_VALUES_SQL = _LOG_VALUES_CTE + "SELECT * FROM v"
+DEINTERLEAVE_METRIC_LOGS_SQL = _LOG_VALUES_CTE + "SELECT * FROM d"
+METRIC_SAMPLE_OFFSETS_SQL = _LOG_VALUES_CTE + "SELECT * FROM o"
+ACCURACY_MOVING_AVERAGE_SQL = _LOG_VALUES_CTE + """
+SELECT run_dir, model, batch_size, batch_id,
+       avg(accuracy) OVER w AS avg_accuracy, CAST(count(accuracy) OVER w AS INTEGER) AS n_used
+FROM d WINDOW w AS (PARTITION BY run_dir, model, batch_size ORDER BY batch_id RANGE BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+METRIC_LOGS_COMPARE_REPORT_SQL = _LOG_VALUES_CTE + """
+SELECT run_dir, batch_size, sample_offset,
+       max(accuracy) FILTER (WHERE model = 'sgd') AS sgd, max(accuracy) FILTER (WHERE model = 'bnb') AS bnb,
+       max(accuracy) FILTER (WHERE model = 'mnb') AS mnb, max(accuracy) FILTER (WHERE model = 'kmc') AS kmc
+FROM o WHERE model IN ('sgd', 'bnb', 'mnb', 'kmc') GROUP BY ALL
+"""

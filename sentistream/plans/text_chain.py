@@ -74,3 +74,16 @@ def feature_tokens(spark: SparkSession, root: str) -> DataFrame:
     toks = lx.token_rows(rows, inp.lexicon)
     out = toks.groupBy("tweet_id").agg(lx.ordered_array(toks, TWEET_KEY, "token", ["pos", "sub"]).alias("tokens"))
     return out.select("tweet_id", "tokens", F.size("tokens").cast("int").alias("n_tokens"))
+
+
+# Reference SQL (DuckDB) for the steps that work on raw text, for tests.
+STRIP_NONWORD_CHARS_SQL = r"""
+SELECT DISTINCT tweet_id, regexp_replace(' ' || coalesce(tweet, '') || ' ', '[^\p{L}\p{N}_]', ' ', 'g') AS stripped
+FROM tweets
+"""
+
+DROP_BYTES_PREFIX_SQL = r"""
+SELECT DISTINCT tweet_id,
+       regexp_replace(coalesce(tweet, ''), '^b[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]+', '') AS text_out
+FROM tweets
+"""
