@@ -132,9 +132,15 @@ def lemma_rows(words: DataFrame, lex: Lexicon) -> DataFrame:
 
 
 def drop_stop(rows: DataFrame, col: str, lex: Lexicon) -> DataFrame:
-    """Remove rows whose ``col`` is a stop word; rows with a null ``col`` stay."""
-    stop = lex.broadcast_stop()
-    return rows.join(stop, rows[col] == stop.stop, "left_anti")
+    """Null out ``col`` where it is a stop word.
+
+    The row itself stays, so a document whose words are all stop words keeps
+    a (null) row and is never lost from later per-document results.
+    """
+    stop = lex.broadcast_stop().withColumn("is_stop", F.lit(True))
+    joined = rows.join(stop, rows[col] == stop.stop, "left")
+    kept = F.when(F.col("is_stop").isNull(), rows[col])
+    return joined.select(*[kept.alias(c) if c == col else F.col(c) for c in rows.columns])
 
 
 def token_rows(lemmas: DataFrame, lex: Lexicon) -> DataFrame:

@@ -20,6 +20,9 @@ from sentistream.session import checkpoint_root
 from sentistream.sources.tables import Tables
 
 RECORD_KEY = ["run_id", "batch_id", "row_id"]
+
+# Materialized lexicons by (application, data folder).
+_LEXICONS: dict[tuple[str, str], lx.Lexicon] = {}
 TWEET_KEY = ["tweet_id"]
 
 
@@ -28,6 +31,7 @@ class Inputs:
         self.spark = spark
         self.root = root
         self.tables = Tables(spark, root)
+        self._vectors: dict[int, DataFrame] = {}
 
     # --- sizes -----------------------------------------------------------
     @cached_property
@@ -41,11 +45,17 @@ class Inputs:
     # --- lexicon ---------------------------------------------------------
     @cached_property
     def lexicon(self) -> lx.Lexicon:
-        """Lemma map and stop set, computed once per job and checkpointed.
+        """Lemma map and stop set, computed once per session and folder, and checkpointed.
 
         Both are lexicon-sized, so materializing them costs little and every
         later join reads a short plan instead of rebuilding the map.
         """
+        key = (self.spark.sparkContext.applicationId, self.root)
+        if key not in _LEXICONS:
+            _LEXICONS[key] = self._build_lexicon()
+        return _LEXICONS[key]
+
+    def _build_lexicon(self) -> lx.Lexicon:
         t = self.tables
         lex = lx.build_lexicon(
             t.noun_lemmas, t.lemma_exceptions, t.stop_words,
@@ -66,10 +76,23 @@ class Inputs:
 
     def record_vectors(self, mode: str | None = None, width: int = DEFAULT_WIDTH,
                        carry: tuple[str, ...] = ("label",)) -> DataFrame:
-        recs = self.records()
+        """Hashed vectors of payload records (optionally of one mode)."""
+        vec = self._all_vectors(width)
         if mode is not None:
-            recs = recs.where(F.col("mode") == mode)
-        return vectors_of(recs, RECORD_KEY, self.lexicon, width, carry)
+            vec = vec.where(F.col("mode") == mode)
+        return vec.select(*RECORD_KEY, *carry, "unsigned", "signed")
+
+    def _all_vectors(self, width: int) -> DataFrame:
+        """Vectors of every record at one width, computed once per job and checkpointed.
+
+        Train and test jobs, and every model of a comparison, then read this
+        feature table instead of decoding and hashing the payloads again.
+        """
+        if width not in self._vectors:
+            vec = vectors_of(self.records(), RECORD_KEY, self.lexicon, width, ("label", "mode"))
+            checkpoint_root(self.spark)
+            self._vectors[width] = vec.checkpoint(eager=True)
+        return self._vectors[width]
 
     # --- corpus ----------------------------------------------------------
     def tweets(self) -> DataFrame:

@@ -141,6 +141,13 @@ def write_batch_metrics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def train_mlp_holdout_stream(spark: SparkSession, root: str) -> DataFrame:
+    job = StreamJob(spark, root, "mlp-holdout")
+    trainer = jobs.MLPHoldoutTrainer(spark, f"{job.work}/model", f"{job.work}/out", job.inp.lexicon)
+    job.run(job.ingest(trainer))
+    return spark.read.parquet(f"{job.work}/out/summary/*")
+
+
 def cluster_kmeans_stream(spark: SparkSession, root: str) -> DataFrame:
     job = StreamJob(spark, root, "kmeans")
     handler = jobs.KMeansStream(spark, f"{job.work}/out", job.inp.lexicon, job.inp.n_runs)

@@ -67,11 +67,11 @@ class ModelStore:
             raise ModelNotFound(f"no complete model version in {self.root}")
         v, meta = found
         if meta is None:
-            cat = self.catalogue()
-            hit = cat.where(F.col("version") == v).collect() if cat is not None else []
-            if not hit:
+            hit = read_or_none(self.spark, f"{self._version_dir(v)}/meta")
+            rows = hit.collect() if hit is not None else []
+            if not rows:
                 raise ModelNotFound(f"model version {v} in {self.root} is missing or incomplete")
-            meta = hit[0].asDict()
+            meta = rows[0].asDict()
         if meta["kind"] != kind:
             raise WrongModelKind(f"model in {self.root} is {meta['kind']!r}, expected {kind!r}")
         rows = self.spark.read.parquet(f"{self._version_dir(v)}/rows")

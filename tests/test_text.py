@@ -1,41 +1,12 @@
 """The cleaning chain against a plain-Python statement of each step."""
 
 import re
-import unicodedata
 
 import pyarrow.parquet as pq
 import pytest
 
 from sentistream.plans import text_chain as tc
-
-RULES = [("s", ""), ("ses", "s"), ("ves", "f"), ("xes", "x"), ("zes", "z"), ("ches", "ch"), ("shes", "sh"), ("men", "man"), ("ies", "y")]
-
-
-def _word_char(c):
-    return unicodedata.category(c)[0] in "LN" or c == "_"
-
-
-def _strip(t):
-    return " " + "".join(c if _word_char(c) else " " for c in (t or "")) + " "
-
-
-def _lemma(w, nouns, exc):
-    cands = ({w} | exc[w]) if w in exc else ({w} | {w[: len(w) - len(a)] + b for a, b in RULES if w.endswith(a)})
-    keep = [c for c in cands if c in nouns]
-    return min(keep, key=lambda c: (len(c), c != w, c)) if keep else w
-
-
-def _runs(s):
-    out, cur = [], ""
-    for c in s + " ":
-        if _word_char(c):
-            cur += c
-        else:
-            if len(cur) >= 2:
-                out.append(cur)
-            cur = ""
-    return out
-
+from textref import RULES, _lemma, _runs, _strip
 
 @pytest.fixture(scope="module")
 def corpus(data_dir):
@@ -91,3 +62,17 @@ def test_lemma_map_matches_rules(spark, corpus):
                 forms.add(n[: len(n) - len(b)] + a)
     expected = {f: _lemma(f, nouns, exc) for f in forms}
     assert got == {f: l for f, l in expected.items() if l != f}
+
+
+def test_all_stop_word_documents_are_kept(spark):
+    from sentistream.operators import lexicon as lx
+
+    # Made-up documents and a made-up lexicon.
+    docs = spark.createDataFrame([(1, "the THE the"), (2, None), (3, "geese and cats")], "id long, text string")
+    nouns = spark.createDataFrame([("goose",), ("cat",)], "lemma string")
+    exc = spark.createDataFrame([("geese", "goose")], "form string, lemma string")
+    stop = spark.createDataFrame([(" The ",), ("and",)], "word string")
+    lex = lx.build_lexicon(nouns, exc, stop, 2, 1, 2)
+    rows = lx.token_rows(lx.lemma_rows(lx.word_rows(docs, ["id"], "text"), lex), lex)
+    out = rows.groupBy("id").agg(lx.ordered_array(rows, ["id"], "token", ["pos", "sub"]).alias("t"))
+    assert {r.id: r.t for r in out.collect()} == {1: [], 2: [], 3: ["goose", "cat"]}
