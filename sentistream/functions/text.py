@@ -91,6 +91,17 @@ def words(c: Column) -> Column:
     return split_words(cleaned(c))
 
 
+def feature_words(c: Column) -> Column:
+    """Words for feature extraction: the same tokens as ``words`` gives, computed faster.
+
+    Runs of non-word characters become one space and the single-letter and
+    squeeze steps are skipped: they only remove one-character words, whose
+    lemmas are at most one character and so never become feature tokens.
+    """
+    spaced = F.regexp_replace(as_text(c), NON_WORD_CHAR + "+", " ")
+    return F.regexp_extract_all(F.lower(spaced), F.lit(NOT_WS + "+"), F.lit(0))
+
+
 def token_runs(c: Column) -> Column:
     """Runs of two or more letters, numbers or underscores, in order."""
     return F.regexp_extract_all(as_text(c), F.lit(TOKEN), F.lit(0))

@@ -39,17 +39,21 @@ def bernoulli_inputs(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("x", binarized(F.col("unsigned")))
 
 
-def nb_stats(inputs: DataFrame, label: str = "label") -> DataFrame:
-    """Additive statistics ``(label, bucket, total)`` of records with an ``x`` vector."""
-    counts = inputs.groupBy(label).agg(F.count(F.lit(1)).cast("double").alias("total")).select(
-        F.col(label).alias("label"), F.lit(PRIOR).alias("bucket"), "total"
-    )
-    sums = (
-        explode_vector(inputs.select(F.col(label).alias("label"), "x"), ["label"], "x")
-        .groupBy("label", "bucket")
-        .agg(F.sum("value").alias("total"))
+def nb_rows(inputs: DataFrame, label: str = "label") -> DataFrame:
+    """Unaggregated statistics rows: one ``(label, -1, 1.0)`` per record plus its ``x`` entries."""
+    x = with_bias_rows(F.col("x"), (PRIOR, F.lit(1.0)))
+    return explode_vector(inputs.select(F.col(label).alias("label"), x.alias("x")), ["label"], "x").select(
+        "label", "bucket", F.col("value").alias("total")
     )
-    return counts.unionByName(sums)
+
+
+def nb_stats(inputs: DataFrame, label: str = "label") -> DataFrame:
+    """Additive statistics ``(label, bucket, total)`` of records with an ``x`` vector.
+
+    One map-side combined aggregation; every record counts once under bucket
+    -1, with or without tokens.
+    """
+    return merge_stats(nb_rows(inputs, label))
 
 
 def merge_stats(*stats: DataFrame) -> DataFrame:

@@ -118,9 +118,14 @@ def build_lexicon(nouns: DataFrame, exceptions: DataFrame, stop_words: DataFrame
     )
 
 
-def word_rows(docs: DataFrame, keys: list[str], text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per word (``pos``, ``word``); a document without words keeps one null row."""
-    return docs.select(*keys, *carry, F.posexplode_outer(T.words(F.col(text_col))).alias("pos", "word"))
+def word_rows(docs: DataFrame, keys: list[str], text_col: str = "text", carry: tuple[str, ...] = (),
+              for_features: bool = False) -> DataFrame:
+    """One row per word (``pos``, ``word``); a document without words keeps one null row.
+
+    ``for_features`` uses the faster split that yields the same feature tokens.
+    """
+    split = T.feature_words if for_features else T.words
+    return docs.select(*keys, *carry, F.posexplode_outer(split(F.col(text_col))).alias("pos", "word"))
 
 
 def lemma_rows(words: DataFrame, lex: Lexicon) -> DataFrame:

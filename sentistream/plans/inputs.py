@@ -103,7 +103,7 @@ class Inputs:
 def tokens_of(docs: DataFrame, keys: list[str], lex: lx.Lexicon, text_col: str = "text",
               carry: tuple[str, ...] = ()) -> DataFrame:
     """Feature-token rows of each document (one null row when it has none)."""
-    words = lx.word_rows(docs, keys, text_col, carry)
+    words = lx.word_rows(docs, keys, text_col, carry, for_features=True)
     return lx.token_rows(lx.lemma_rows(words, lex), lex)
 
 

@@ -82,7 +82,7 @@ class StreamIngest:
         finally:
             lines.unpersist()
         if self.handler is not None:
-            self.dispatch()
+            self.dispatch(epoch_id)
 
     def _ingest(self, lines: DataFrame, epoch_id: int) -> None:
         earlier = self.counted_lines().where(F.col("epoch") < epoch_id).select("run_id", "seq").distinct()
@@ -117,18 +117,46 @@ class StreamIngest:
         entries.unpersist()
 
     # --- dispatch ------------------------------------------------------------
-    def pending(self) -> list[tuple[int, int, str]]:
-        """Counted batches not yet dispatched, in order (one entry per batch: metadata only)."""
+    def pending(self) -> list[tuple[int, int, str, int]]:
+        """Counted batches not yet dispatched, in order: (run_id, seq, mode, epoch).
+
+        One entry per logical batch: this is batch metadata, never records.
+        """
         done = self.dispatched().select("run_id", F.col("batch_id").alias("seq"))
-        todo = self.counted_lines().select("run_id", "seq").distinct().join(done, ["run_id", "seq"], "left_anti")
+        todo = self.counted_lines().groupBy("run_id", "seq").agg(F.min("epoch").alias("epoch"))
+        todo = todo.join(done, ["run_id", "seq"], "left_anti")
         todo = todo.join(broadcast_if_bounded(self.runs, self.n_runs_bound), "run_id", "left")
-        return [(r.run_id, r.seq, r.mode) for r in todo.orderBy("run_id", "seq").collect()]
-
-    def dispatch(self) -> None:
-        recs = self.records()
-        for run_id, batch_id, mode in self.pending():
-            batch = recs.where((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id))
-            n_rows = batch.count()
-            self.handler(batch, run_id, batch_id, mode, n_rows)
-            done = self.spark.createDataFrame([(run_id, batch_id, mode, n_rows)], DISPATCHED_SCHEMA)
-            write_part(done, f"{self.dispatched_path}/b={run_id}_{batch_id}")
+        return [(r.run_id, r.seq, r.mode, r.epoch) for r in todo.orderBy("run_id", "seq").collect()]
+
+    def dispatch(self, epoch_id: int = 0) -> None:
+        """Run the handler on every pending batch in order, then record them as dispatched.
+
+        Records are read from the epoch folder that holds the batch, so a batch
+        costs a scan of its own epoch, not of everything ingested so far.
+        Handlers skip batches whose output already exists, so a dispatch
+        replayed after a failure repeats no work.
+        """
+        todo = self.pending()
+        if not todo:
+            return
+        epochs: dict[int, DataFrame] = {}
+        sizes: dict[tuple[int, int], int] = {}
+        done = []
+        try:
+            for run_id, batch_id, mode, epoch in todo:
+                if epoch not in epochs:
+                    recs = self.spark.read.parquet(f"{self.records_path}/epoch={epoch}").persist()
+                    epochs[epoch] = recs
+                    for r in recs.groupBy("run_id", "batch_id").count().collect():
+                        sizes[(r.run_id, r.batch_id)] = r["count"]
+                batch = epochs[epoch].where((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id))
+                n_rows = sizes.get((run_id, batch_id), 0)
+                self.handler(batch, run_id, batch_id, mode, n_rows)
+                done.append((run_id, batch_id, mode, n_rows))
+        finally:
+            if done:
+                first_run, first_seq = todo[0][0], todo[0][1]
+                write_part(self.spark.createDataFrame(done, DISPATCHED_SCHEMA),
+                           f"{self.dispatched_path}/e={epoch_id}_{first_run}_{first_seq}")
+            for df in epochs.values():
+                df.unpersist()

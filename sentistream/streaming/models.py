@@ -60,6 +60,10 @@ class ModelStore:
         row = dict(meta, version=version)
         write_part(self.spark.createDataFrame([row], META_SCHEMA), f"{d}/meta")
 
+    def rows(self, version: int) -> DataFrame:
+        """Model rows of a version known to be complete."""
+        return self.spark.read.parquet(f"{self._version_dir(version)}/rows")
+
     def load(self, kind: str, version: int | None = None) -> tuple[DataFrame, dict]:
         """Model rows of the newest complete version (or of ``version``)."""
         found = self.latest() if version is None else (version, None)

@@ -178,6 +178,6 @@ def test_logistic_gradient_step(spark, reference, data_dir):
     expected = {b: (-0.1 if b == -1 else -10.0) * v / m for b, v in g.items()}
     expected = {b: w for b, w in expected.items() if b == -1 or w != 0}
     got = {r.bucket: r.weight for r in models.logistic_gradient_step(spark, root).collect()}
-    assert set(got) == {b for b, w in expected.items() if b == -1 or abs(w) > 1e-15} | (set(got) - set(expected))
+    assert set(got) == set(expected)
     for b, w in expected.items():
-        assert got.get(b, 0.0) == pytest.approx(w, abs=1e-12)
+        assert got[b] == pytest.approx(w, abs=1e-12)

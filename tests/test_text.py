@@ -76,3 +76,19 @@ def test_all_stop_word_documents_are_kept(spark):
     rows = lx.token_rows(lx.lemma_rows(lx.word_rows(docs, ["id"], "text"), lex), lex)
     out = rows.groupBy("id").agg(lx.ordered_array(rows, ["id"], "token", ["pos", "sub"]).alias("t"))
     assert {r.id: r.t for r in out.collect()} == {1: [], 2: [], 3: ["goose", "cat"]}
+
+
+def test_feature_split_gives_the_same_tokens(spark, corpus):
+    from sentistream.operators import lexicon as lx
+    from sentistream.plans.inputs import tokens_of
+    from sentistream.plans.text_chain import _lemma_rows
+
+    inp, rows = _lemma_rows(spark, corpus[0])
+
+    def per_tweet(df):
+        out = df.groupBy("tweet_id").agg(lx.ordered_array(df, ["tweet_id"], "token", ["pos", "sub"]).alias("t"))
+        return {r.tweet_id: r.t for r in out.collect()}
+
+    exact = per_tweet(lx.token_rows(rows, inp.lexicon))
+    fast = per_tweet(tokens_of(inp.tweets(), ["tweet_id"], inp.lexicon, "tweet"))
+    assert fast == exact
