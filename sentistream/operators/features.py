@@ -48,9 +48,16 @@ def squared_norm(vec: Column) -> Column:
 
 
 def unit_scaled(vec: Column) -> Column:
-    """The vector divided by its Euclidean norm; empty stays empty."""
-    norm = F.sqrt(squared_norm(vec))
-    return F.transform(vec, lambda e: F.struct(e["bucket"].alias("bucket"), (e["value"] / norm).alias("value")))
+    """The vector divided by its Euclidean norm; empty stays empty.
+
+    The norm is computed once per record (in ``aggregate``'s finish step), so
+    scaling stays linear in the vector's length.
+    """
+    def scale(sq: Column) -> Column:
+        norm = F.sqrt(sq)
+        return F.transform(vec, lambda e: F.struct(e["bucket"].alias("bucket"), (e["value"] / norm).alias("value")))
+
+    return F.aggregate(vec, F.lit(0.0), lambda acc, e: acc + e["value"] * e["value"], scale)
 
 
 def binarized(vec: Column) -> Column:

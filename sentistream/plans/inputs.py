@@ -16,7 +16,7 @@ from sentistream.functions.hashing import DEFAULT_WIDTH
 from sentistream.operators import lexicon as lx
 from sentistream.operators.features import record_vectors
 from sentistream.sources import payload
-from sentistream.session import checkpoint_root
+from sentistream.session import materialize
 from sentistream.sources.tables import Tables
 
 RECORD_KEY = ["run_id", "batch_id", "row_id"]
@@ -61,15 +61,14 @@ class Inputs:
             t.noun_lemmas, t.lemma_exceptions, t.stop_words,
             t.count("noun_lemmas"), t.count("lemma_exceptions"), t.count("stop_words"),
         )
-        checkpoint_root(self.spark)
-        lex.lemmas = lex.lemmas.checkpoint(eager=True)
-        lex.stop = lex.stop.checkpoint(eager=True)
+        lex.lemmas = materialize(lex.lemmas, "lemma-map")
+        lex.stop = materialize(lex.stop, "stop-set")
         return lex
 
     # --- stream payloads -------------------------------------------------
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
-        return self.tables.stream_lines
+        return payload.spread(self.tables.stream_lines)
 
     def records(self) -> DataFrame:
         return payload.payload_records(self.lines, self.tables.producer_runs, self.n_lines, self.n_runs)
@@ -90,8 +89,7 @@ class Inputs:
         """
         if width not in self._vectors:
             vec = vectors_of(self.records(), RECORD_KEY, self.lexicon, width, ("label", "mode"))
-            checkpoint_root(self.spark)
-            self._vectors[width] = vec.checkpoint(eager=True)
+            self._vectors[width] = materialize(vec, "record-vectors")
         return self._vectors[width]
 
     # --- corpus ----------------------------------------------------------

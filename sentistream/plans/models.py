@@ -10,7 +10,7 @@ from sentistream.operators import bayes, linear
 from sentistream.operators.features import unit_scaled
 from sentistream.operators.metrics import classification_metrics, confusion_counts
 from sentistream.plans.inputs import RECORD_KEY, Inputs
-from sentistream.session import checkpoint_root
+from sentistream.session import materialize
 
 PRED_KEYS = RECORD_KEY + ["label"]
 PRED_COLS = RECORD_KEY + ["label", "prediction", "margin"]
@@ -18,9 +18,8 @@ LOGISTIC_ETA = 10.0
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """Compute a small result once and cut its lineage (reliable checkpoint)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute a result once and cut its lineage (a table under the checkpoint root)."""
+    return materialize(df, "step")
 
 
 # --- multinomial ---------------------------------------------------------

@@ -34,6 +34,19 @@ def _members_ok() -> Column:
     )
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread lines over the cluster's task slots when the scan yields fewer partitions.
+
+    A line holds a whole batch, so a few large files can leave all parsing to
+    one task. Inputs that already span the cluster are left as they are and
+    pay no shuffle.
+    """
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < slots:
+        return lines.repartition(slots)
+    return lines
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``v`` (parsed VARIANT), ``ok`` and ``n_entries`` to each line."""
     parsed = lines.withColumn("v", F.expr("try_parse_json(value)"))

@@ -76,7 +76,7 @@ class StreamIngest:
 
     # --- one micro-batch -----------------------------------------------------
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
-        lines = lines.persist()
+        lines = payload.spread(lines).persist()
         try:
             self._ingest(lines, epoch_id)
         finally:
