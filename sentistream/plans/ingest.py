@@ -104,7 +104,7 @@ def class_balance_per_batch(spark: SparkSession, root: str) -> DataFrame:
     return label_counts(recs, ["run_id", "batch_id", "mode"]).select("run_id", "batch_id", "mode", "label", "n_rows")
 
 
-# Reference SQL (DuckDB) for the replay and lateness report, for tests.
+# SQL (DuckDB) stating the expected result for the replay and lateness report, for tests.
 REPLAYED_AND_LATE_LINES_SQL = """
 WITH l AS (SELECT line_id, run_id, seq, received_at FROM stream_lines WHERE seq IS NOT NULL),
 r AS (

@@ -70,7 +70,7 @@ def accuracy_moving_average(spark: SparkSession, root: str, span: int = 5) -> Da
     )
 
 
-# Reference SQL (DuckDB) stating what the log jobs return, for tests.
+# SQL (DuckDB) stating what the log jobs return, for tests.
 _LOG_VALUES_CTE = r"""
 WITH f AS (
   SELECT file_path, line_no,

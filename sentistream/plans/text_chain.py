@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sentistream.functions import text as T
 from sentistream.operators import lexicon as lx
-from sentistream.plans.inputs import TWEET_KEY, Inputs
+from sentistream.plans.inputs import TWEET_KEY, Inputs, tokens_of
 
 
 def _tweets(spark: SparkSession, root: str) -> DataFrame:
@@ -70,13 +70,13 @@ def drop_stop_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_tokens(spark: SparkSession, root: str) -> DataFrame:
-    inp, rows = _lemma_rows(spark, root)
-    toks = lx.token_rows(rows, inp.lexicon)
+    inp = Inputs(spark, root)
+    toks = tokens_of(inp.tweets(), TWEET_KEY, inp.lexicon, "tweet")
     out = toks.groupBy("tweet_id").agg(lx.ordered_array(toks, TWEET_KEY, "token", ["pos", "sub"]).alias("tokens"))
     return out.select("tweet_id", "tokens", F.size("tokens").cast("int").alias("n_tokens"))
 
 
-# Reference SQL (DuckDB) for the steps that work on raw text, for tests.
+# SQL (DuckDB) stating the expected result for the steps that work on raw text, for tests.
 STRIP_NONWORD_CHARS_SQL = r"""
 SELECT DISTINCT tweet_id, regexp_replace(' ' || coalesce(tweet, '') || ' ', '[^\p{L}\p{N}_]', ' ', 'g') AS stripped
 FROM tweets

@@ -1,4 +1,4 @@
-"""The producer-line stream and its micro-batch driver."""
+"""The producer-line stream and the loop that runs its micro-batches."""
 
 from __future__ import annotations
 

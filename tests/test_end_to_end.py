@@ -49,7 +49,7 @@ def _label(v):
 
 
 @pytest.fixture(scope="module")
-def reference(data_dir):
+def brute(data_dir):
     root = f"{data_dir}/sf0.001"
     lines = pq.read_table(f"{root}/stream_lines.parquet").to_pylist()
     modes = {r["run_id"]: r["mode"] for r in pq.read_table(f"{root}/producer_runs.parquet").to_pylist()}
@@ -79,14 +79,14 @@ def reference(data_dir):
     return root, records, vec
 
 
-def test_payload_records(spark, reference):
-    root, records, _ = reference
+def test_payload_records(spark, brute):
+    root, records, _ = brute
     got = {(r.run_id, r.batch_id, r.row_id): (r.mode, r.label, r.text) for r in ingest.payload_records(spark, root).collect()}
     assert got == records
 
 
-def test_multinomial_fit_and_predict(spark, reference):
-    root, records, vec = reference
+def test_multinomial_fit_and_predict(spark, brute):
+    root, records, vec = brute
     n = defaultdict(int)
     sums = defaultdict(float)
     for k, (mode, lab, _) in records.items():
@@ -135,8 +135,8 @@ def _signed(records, data_dir):
     return out
 
 
-def test_bernoulli_predict(spark, reference):
-    root, records, vec = reference
+def test_bernoulli_predict(spark, brute):
+    root, records, vec = brute
     n = defaultdict(int)
     seen = defaultdict(int)
     for k, (mode, lab, _) in records.items():
@@ -164,8 +164,8 @@ def test_bernoulli_predict(spark, reference):
         assert preds[k][1] == pytest.approx(s4 - s0, abs=1e-6)
 
 
-def test_logistic_gradient_step(spark, reference, data_dir):
-    root, records, _ = reference
+def test_logistic_gradient_step(spark, brute, data_dir):
+    root, records, _ = brute
     signed = _signed(records, data_dir)
     train = [k for k, (m, _, _) in records.items() if m == "train"]
     g = defaultdict(float)
