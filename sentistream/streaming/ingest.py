@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from sentistream.operators.sizing import broadcast_if_bounded
 from sentistream.sources import payload
+from sentistream.session import materialize
 from sentistream.streaming.store import read_or_empty, read_or_none, write_part
 
 BatchHandler = Callable[[DataFrame, int, int, str, int], None]
@@ -132,7 +133,10 @@ class StreamIngest:
         """Run the handler on every pending batch in order, then record them as dispatched.
 
         Records are read from the epoch folder that holds the batch, so a batch
-        costs a scan of its own epoch, not of everything ingested so far.
+        costs a scan of its own epoch, not of everything ingested so far. A
+        handler with a ``prepare`` method turns an epoch's records into its
+        per-record input (features, holdout flags) once, for all the epoch's
+        batches; each batch then only filters the prepared table.
         Handlers skip batches whose output already exists, so a dispatch
         replayed after a failure repeats no work.
         """
@@ -145,7 +149,9 @@ class StreamIngest:
         try:
             for run_id, batch_id, mode, epoch in todo:
                 if epoch not in epochs:
-                    recs = self.spark.read.parquet(f"{self.records_path}/epoch={epoch}").persist()
+                    recs = self.spark.read.parquet(f"{self.records_path}/epoch={epoch}")
+                    prepare = getattr(self.handler, "prepare", None)
+                    recs = materialize(prepare(recs), "prepared") if prepare else recs.persist()
                     epochs[epoch] = recs
                     for r in recs.groupBy("run_id", "batch_id").count().collect():
                         sizes[(r.run_id, r.batch_id)] = r["count"]
