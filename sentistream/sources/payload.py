@@ -99,16 +99,17 @@ def line_status(lines: DataFrame) -> DataFrame:
 
     ``counted`` is true for the one copy of each (run_id, seq) among used lines
     (seq not null, payload ok) with the earliest received_at, ties to the
-    smallest line_id.
+    smallest line_id. A window group is the copies of one line; every
+    unusable line is a group of its own (its line_id joins the key), so no
+    group grows with the number of bad lines.
     """
     thin = parse_lines(lines).select("line_id", "run_id", "seq", "received_at", "ok", "n_entries")
     used = F.col("seq").isNotNull() & F.col("ok")
-    first = Window.partitionBy("run_id", "seq", "used").orderBy("received_at", "line_id")
+    group = ["run_id", "seq", "used", F.when(~F.col("used"), F.col("line_id")).alias("own")]
+    first = Window.partitionBy(*group).orderBy("received_at", "line_id")
     return (
         thin.withColumn("used", used)
-        .withColumn("copy_rank", F.when(F.col("used"), F.row_number().over(first)))
-        .withColumn("counted", F.coalesce(F.col("copy_rank") == 1, F.lit(False)))
-        .drop("copy_rank")
+        .withColumn("counted", F.col("used") & (F.row_number().over(first) == 1))
     )
 
 
