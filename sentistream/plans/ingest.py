@@ -118,3 +118,22 @@ SELECT line_id, run_id, seq, copy_rank > 1 AS is_replay, is_late,
        CAST(epoch_us(received_at) - epoch_us(first_at) AS DOUBLE) / 1e6 AS lag_seconds
 FROM r WHERE copy_rank > 1 OR is_late
 """
+
+
+# SQL (DuckDB) stating which lines are well-formed batches, for tests.
+DECODE_PAYLOAD_LINES_SQL = r"""
+WITH p AS (
+  SELECT line_id, run_id, seq, value,
+         CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'OBJECT' THEN json_keys(value::JSON) END AS keys
+  FROM stream_lines
+)
+SELECT line_id, run_id, seq,
+       coalesce(keys IS NOT NULL AND len(keys) = len(list_distinct(keys))
+         AND list_bool_and(list_transform(keys, lambda k: regexp_full_match(k, '[0-9]+'))) IS NOT FALSE
+         AND (len(keys) = 0 OR list_bool_and(list_transform(keys, lambda k: json_type(json_extract(value::JSON, '$."' || k || '"')) = 'OBJECT'))), false) AS ok,
+       CASE WHEN coalesce(keys IS NOT NULL AND len(keys) = len(list_distinct(keys))
+         AND list_bool_and(list_transform(keys, lambda k: regexp_full_match(k, '[0-9]+'))) IS NOT FALSE
+         AND (len(keys) = 0 OR list_bool_and(list_transform(keys, lambda k: json_type(json_extract(value::JSON, '$."' || k || '"')) = 'OBJECT'))), false)
+            THEN CAST(len(keys) AS INTEGER) END AS n_entries
+FROM p
+"""
