@@ -106,11 +106,15 @@ def tokens_of(docs: DataFrame, keys: list[str], lex: lx.Lexicon, text_col: str =
 
 
 def vectors_of(docs: DataFrame, keys: list[str], lex: lx.Lexicon, width: int = DEFAULT_WIDTH,
-               carry: tuple[str, ...] = ("label",), text_col: str = "text") -> DataFrame:
+               carry: tuple[str, ...] = ("label",), text_col: str = "text", partitioned: bool = False) -> DataFrame:
     """Per-document ``unsigned`` and ``signed`` hashed vectors.
 
-    Documents are hash-partitioned by key once; token rows, the per-bucket
-    aggregation and the per-document collection then stay in place.
+    Documents are hash-partitioned by key once (``partitioned`` says the
+    caller's plan already did, e.g. by deduplicating on the key); token rows,
+    the per-bucket aggregation and the per-document collection then stay in
+    place.
     """
-    parted = docs.select(*keys, *carry, text_col).repartition(*keys)
+    parted = docs.select(*keys, *carry, text_col)
+    if not partitioned:
+        parted = parted.repartition(*keys)
     return record_vectors(tokens_of(parted, keys, lex, text_col, carry), keys, carry, width)
