@@ -66,3 +66,18 @@ def test_partial_version_is_never_loaded(spark, tmp_path):
     assert meta["version"] == 1 and got.count() == 1
     with pytest.raises(WrongModelKind):
         store.load("bernoulli")
+
+
+def test_kmeans_stream_equals_static_batches(spark, data_dir, split_dir):
+    from sentistream.plans import clusters
+
+    job = streams.StreamJob(spark, split_dir, "kmeans", file_glob="stream_lines_*.parquet", max_files_per_trigger=1)
+    handler = jobs.KMeansStream(spark, f"{job.work}/out", job.inp.lexicon, job.inp.n_runs)
+    job.run(job.ingest(handler))
+    streamed = spark.read.parquet(f"{job.work}/out/metrics/*")
+    static = clusters.cluster_batches(spark, f"{data_dir}/sf0.001")
+
+    def rows(df):
+        return sorted((r.run_id, r.batch_id, r.n_rows, round(r.accuracy_raw, 9)) for r in df.collect())
+
+    assert rows(streamed) == rows(static)
