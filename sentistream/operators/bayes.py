@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from sentistream.functions.hashing import DEFAULT_WIDTH
 from sentistream.operators.features import binarized, explode_vector, unit_scaled, with_bias_rows
 from sentistream.operators.scoring import DEFAULT, PRIOR, linear_scores, two_class_decision
-from sentistream.operators.sizing import broadcast_if_bounded
 
 CLASSES = (0, 4)
 N_CLASSES_BOUND = 16

@@ -161,7 +161,7 @@ def token_rows(lemmas: DataFrame, lex: Lexicon) -> DataFrame:
     return drop_stop(runs, "token", lex)
 
 
-def ordered_array(rows: DataFrame, keys: list[str], value_col: str, order_cols: list[str]) -> Column:
+def ordered_array(value_col: str, order_cols: list[str]) -> Column:
     """Aggregate expression: values in order of ``order_cols``, nulls skipped."""
     first = order_cols[0]
     item = F.when(F.col(first).isNotNull() & F.col(value_col).isNotNull(),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentistream.functions.hashing import DEFAULT_WIDTH, bucket_of, sign_of, token_hash
+from sentistream.functions.hashing import DEFAULT_WIDTH, sign_of, token_hash
 from sentistream.operators.features import binarized, explode_vector, unit_scaled
 from sentistream.plans.inputs import RECORD_KEY, Inputs, tokens_of
 
@@ -79,8 +79,3 @@ def approx_heavy_tokens(spark: SparkSession, root: str, min_share: float = 0.004
     total = toks.select(F.count(F.lit(1))).scalar()
     shares = counts.select("token", (F.col("n") / total).alias("share"))
     return shares.where(F.col("share") >= min_share)
-
-
-def bucket_rows(tokens: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    h = token_hash(F.col("token"))
-    return tokens.withColumn("bucket", bucket_of(h, width)).withColumn("sign", sign_of(h))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentistream.functions.hashing import DEFAULT_WIDTH
-from sentistream.operators import bayes
 from sentistream.plans.inputs import Inputs
 from sentistream.plans.models import fit_bernoulli, fit_multinomial
 from sentistream.session import new_work_dir
@@ -21,7 +20,6 @@ from sentistream.streaming import jobs
 from sentistream.streaming.ingest import StreamIngest
 from sentistream.streaming.models import ModelStore
 from sentistream.streaming.source import line_stream, run_until_caught_up
-from sentistream.streaming.store import read_or_none
 
 LINE_FILE = "stream_lines.parquet"
 

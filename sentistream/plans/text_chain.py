@@ -56,7 +56,7 @@ def _lemma_rows(spark: SparkSession, root: str):
 
 def lemmatize_words(spark: SparkSession, root: str) -> DataFrame:
     _, rows = _lemma_rows(spark, root)
-    return rows.groupBy("tweet_id").agg(lx.ordered_array(rows, TWEET_KEY, "lemma", ["pos"]).alias("lemmas"))
+    return rows.groupBy("tweet_id").agg(lx.ordered_array("lemma", ["pos"]).alias("lemmas"))
 
 
 def normalized_text(spark: SparkSession, root: str) -> DataFrame:
@@ -66,13 +66,13 @@ def normalized_text(spark: SparkSession, root: str) -> DataFrame:
 def drop_stop_words(spark: SparkSession, root: str) -> DataFrame:
     inp, rows = _lemma_rows(spark, root)
     kept = lx.drop_stop(rows, "lemma", inp.lexicon)
-    return kept.groupBy("tweet_id").agg(lx.ordered_array(kept, TWEET_KEY, "lemma", ["pos"]).alias("kept"))
+    return kept.groupBy("tweet_id").agg(lx.ordered_array("lemma", ["pos"]).alias("kept"))
 
 
 def feature_tokens(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     toks = tokens_of(inp.tweets(), TWEET_KEY, inp.lexicon, "tweet")
-    out = toks.groupBy("tweet_id").agg(lx.ordered_array(toks, TWEET_KEY, "token", ["pos", "sub"]).alias("tokens"))
+    out = toks.groupBy("tweet_id").agg(lx.ordered_array("token", ["pos", "sub"]).alias("tokens"))
     return out.select("tweet_id", "tokens", F.size("tokens").cast("int").alias("n_tokens"))
 
 

@@ -5,7 +5,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from sentistream.plans import models, streams
 from sentistream.plans.inputs import Inputs

@@ -74,7 +74,7 @@ def test_all_stop_word_documents_are_kept(spark):
     stop = spark.createDataFrame([(" The ",), ("and",)], "word string")
     lex = lx.build_lexicon(nouns, exc, stop, 2, 1, 2)
     rows = lx.token_rows(lx.lemma_rows(lx.word_rows(docs, ["id"], "text"), lex), lex)
-    out = rows.groupBy("id").agg(lx.ordered_array(rows, ["id"], "token", ["pos", "sub"]).alias("t"))
+    out = rows.groupBy("id").agg(lx.ordered_array("token", ["pos", "sub"]).alias("t"))
     assert {r.id: r.t for r in out.collect()} == {1: [], 2: [], 3: ["goose", "cat"]}
 
 
@@ -86,7 +86,7 @@ def test_feature_split_gives_the_same_tokens(spark, corpus):
     inp, rows = _lemma_rows(spark, corpus[0])
 
     def per_tweet(df):
-        out = df.groupBy("tweet_id").agg(lx.ordered_array(df, ["tweet_id"], "token", ["pos", "sub"]).alias("t"))
+        out = df.groupBy("tweet_id").agg(lx.ordered_array("token", ["pos", "sub"]).alias("t"))
         return {r.tweet_id: r.t for r in out.collect()}
 
     exact = per_tweet(lx.token_rows(rows, inp.lexicon))
