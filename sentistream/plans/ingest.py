@@ -137,3 +137,52 @@ SELECT line_id, run_id, seq,
             THEN CAST(len(keys) AS INTEGER) END AS n_entries
 FROM p
 """
+
+
+# SQL (DuckDB) stating the replay-free typed records and the jobs built on them, for tests.
+_RECORDS_CTE = "WITH d AS (" + DECODE_PAYLOAD_LINES_SQL + "),\n" + r"""l AS (SELECT s.line_id, s.run_id, s.seq, s.received_at, s.value FROM stream_lines s JOIN d USING (line_id) WHERE d.ok AND s.seq IS NOT NULL),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, seq ORDER BY received_at, line_id) AS rn FROM l) WHERE rn = 1),
+e AS (SELECT w.run_id, w.seq, t.k AS row_key, json_extract(w.value::JSON, '$."' || t.k || '"') AS m
+      FROM w, unnest(json_keys(w.value::JSON)) AS t(k)),
+r AS (
+  SELECT run_id, seq, row_key, json_extract(m, '$.feature0') AS lab, json_extract(m, '$.feature1') AS txt FROM e
+),
+p AS (
+  SELECT run_id, seq, row_key,
+         CASE
+           WHEN json_type(lab) IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(lab::VARCHAR AS BIGINT)
+           WHEN json_type(lab) = 'DOUBLE' AND TRY_CAST(lab::VARCHAR AS DOUBLE) = floor(TRY_CAST(lab::VARCHAR AS DOUBLE)) THEN TRY_CAST(TRY_CAST(lab::VARCHAR AS DOUBLE) AS BIGINT)
+           WHEN json_type(lab) = 'VARCHAR' AND regexp_full_match(json_extract_string(lab, '$'), '[0-9]+') THEN TRY_CAST(json_extract_string(lab, '$') AS BIGINT)
+         END AS label,
+         CASE WHEN json_type(txt) = 'VARCHAR' THEN json_extract_string(txt, '$') END AS text
+  FROM r
+),
+recs AS (
+SELECT p.run_id, p.seq AS batch_id, CAST(p.row_key AS BIGINT) AS row_id, pr.mode, CAST(p.label AS INTEGER) AS label, p.text
+FROM p LEFT JOIN producer_runs pr USING (run_id)
+WHERE p.label IN (0, 4))
+"""
+
+PAYLOAD_RECORDS_SQL = _RECORDS_CTE + "SELECT * FROM recs"
+
+BATCH_SIZE_CHECK_SQL = _RECORDS_CTE + """
+SELECT r.run_id, r.batch_id, r.n_rows, pr.batch_size, coalesce(r.n_rows = pr.batch_size, false) AS ok
+FROM (SELECT run_id, batch_id, count(*)::BIGINT AS n_rows FROM recs GROUP BY ALL) r
+LEFT JOIN producer_runs pr USING (run_id)
+"""
+
+CLASS_BALANCE_PER_BATCH_SQL = _RECORDS_CTE + """
+SELECT b.run_id, b.batch_id, b.mode, l.label,
+       (SELECT count(*) FROM recs x WHERE x.run_id = b.run_id AND x.batch_id = b.batch_id AND x.label = l.label)::BIGINT AS n_rows
+FROM (SELECT DISTINCT run_id, batch_id, mode FROM recs) b, (SELECT 0 AS label UNION ALL SELECT 4) l
+"""
+
+REMAP_CLUSTER_LABELS_SQL = _RECORDS_CTE + """
+SELECT run_id, batch_id, row_id, CAST(CASE WHEN label = 4 THEN 1 ELSE 0 END AS INTEGER) AS cluster_label FROM recs
+"""
+
+HOLDOUT_SPLIT_SQL = _RECORDS_CTE + """
+SELECT run_id, batch_id, row_id,
+       row_number() OVER (PARTITION BY run_id, batch_id ORDER BY u, row_id) <= ceil(33 * count(*) OVER (PARTITION BY run_id, batch_id) / 100) AS is_test
+FROM (SELECT *, ('0x' || substr(md5('42:' || run_id || ':' || batch_id || ':' || row_id), 1, 8))::BIGINT AS u FROM recs)
+"""
