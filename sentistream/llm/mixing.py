@@ -93,7 +93,7 @@ def take_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """
     plan = mix.where("taken > 0").select(
         F.col("doc_id").alias("_taken_id"),
-        F.expr("transform(sequence(0, (taken - 1) div size), i -> least(size, taken - i * size))").alias("_parts"),
+        F.expr("transform(sequence(0, (taken - 1) div greatest(size, 1)), i -> least(size, taken - i * size))").alias("_parts"),
         F.col("size").alias("_size"),
     )
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), 1, F.col("_part").cast("int")), " ")
