@@ -10,7 +10,9 @@ and packed again, until one partition is left.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import reduce
 
@@ -25,31 +27,53 @@ from sentistream.llm.words import blocks, record_batch, text_bytes
 from sentistream.session import materialize
 
 END = 0
+ASCII = bytes(range(128))
 
 
-class WordTokens:
-    """Token ids of texts, looked up word by word.
+class TokenMemory:
+    """Token ids of texts, put together from those of their parts.
 
-    White space always separates tokens of this vocabulary, so a text's ids are
-    its words' ids in turn, and a word met before costs one look-up. The words
-    remembered are bounded; a full memory starts anew.
+    No token of this vocabulary holds white space, or letters and marks at once.
+    Where a text has only letters beyond ASCII and no quote or special token,
+    its parts are its runs of letters and of marks; otherwise its words. A part
+    met before costs one look-up. What is remembered is bounded; a full memory
+    starts anew.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most_words: int = 300_000):
-        self.tokenizer, self.most_words, self.known = tokenizer, most_words, {}
-
-    def learn(self, texts: list[list[bytes]]) -> None:
-        if len(self.known) > self.most_words:
+    RUNS = re.compile(rb"[a-z\x80-\xff]+|[^\sa-z\x80-\xff]+")
+
+    def __init__(self, tokenizer: Tokenizer, most_parts: int = 500_000):
+        self.tokenizer, self.most_parts = tokenizer, most_parts
+        self.known: dict[bytes, bytes] = {}
+
+    def _parts(self, text: bytes) -> list[bytes]:
+        beyond = text.translate(None, ASCII)
+        if b"'" in text or b"<|" in text or beyond and not beyond.decode("utf-8", "replace").isalpha():
+            return text.split()
+        return self.RUNS.findall(text.lower())
+
+    def _learn(self, parts: list[bytes]) -> None:
+        letters = [p for p in parts if p.decode("utf-8", "replace").isalpha()]
+        pieces = []
+        if letters:
+            text = self.tokenizer.normalizer.normalize_str(b" ".join(letters).decode())
+            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        if len(pieces) == len(letters):  # each is one piece for the vocabulary's merges
+            split = self.tokenizer.model.tokenize
+            self.known.update((p, array("I", [t.id for t in split(piece)]).tobytes()) for p, (piece, _) in zip(letters, pieces, strict=True))
+        others = [p for p in parts if p not in self.known]
+        codes = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in others], add_special_tokens=False)
+        self.known.update((p, array("I", c.ids).tobytes()) for p, c in zip(others, codes, strict=True))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """32-bit ids of each text."""
+        if len(self.known) > self.most_parts:
             self.known = {}
-        new = list({w for words in texts for w in words if w not in self.known})
+        parts = [self._parts(t) for t in texts]
+        new = list(set().union(*parts).difference(self.known))
         for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
-            codes = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, codes, strict=True))
-
-    def ids(self, words: list[bytes]) -> bytes:
-        """Little-endian 32-bit ids."""
-        return b"".join(map(self.known.__getitem__, words))
+            self._learn(new[i : i + 20_000])
+        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048) -> DataFrame:
@@ -64,13 +88,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048) -> Da
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = WordTokens(Tokenizer.from_str(source.value))
+        memory = TokenMemory(Tokenizer.from_str(source.value))
         for block in blocks(batches, 4 << 20):
-            texts = [t.split() for t in block["text"].to_pylist()]
-            tokens.learn(texts)
             rows = []
-            for doc_id, words in zip(block["doc_id"].to_pylist(), texts, strict=True):
-                ids = tokens.ids(words) + END.to_bytes(4, "little")
+            for doc_id, ids in zip(block["doc_id"].to_pylist(), memory.encode(block["text"].to_pylist()), strict=True):
+                ids += END.to_bytes(4, "little")
                 for i in range(0, len(ids), 4 * length):
                     part = ids[i : i + 4 * length]
                     rows.append((doc_id, i // (4 * length), i // 4, len(part) // 4, zlib.crc32(part)))
