@@ -60,10 +60,11 @@ def hash_bucket_collisions(spark: SparkSession, root: str, widths: tuple[int, ..
 
 def approx_vocabulary_size(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct tokens per run (relative error ~1%)."""
-    toks = record_tokens(Inputs(spark, root), carry=())
+    inp = Inputs(spark, root)
+    toks = tokens_of(inp.records(), RECORD_KEY, inp.lexicon)
     return toks.groupBy("run_id").agg(
         F.approx_count_distinct("token", rsd).cast("double").alias("distinct_tokens"),
-        F.count(F.lit(1)).alias("n_tokens"),
+        F.count("token").alias("n_tokens"),
     )
 
 

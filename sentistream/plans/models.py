@@ -113,7 +113,7 @@ def confident_errors(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     top = wrong.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     texts = inp.records().select(*RECORD_KEY, "text")
-    return F.broadcast(ranked).join(texts, RECORD_KEY, "left").select(
+    return F.broadcast(ranked).join(texts, RECORD_KEY).select(
         "rank", *RECORD_KEY, "label", "prediction", "margin", "text"
     )
 

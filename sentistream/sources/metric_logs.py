@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 NAME = r"^([A-Za-z]+)([0-9]+)\.[tT][xX][tT]$"
+#: Plain or exponent form; a cast alone would also read suffixes such as ``0.5f``.
+NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 TRIM = " \t\r"
 
 
@@ -22,7 +24,6 @@ def metric_log_values(metric_lines: DataFrame) -> DataFrame:
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     run_dir = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
     trimmed = F.trim(F.col("line"), F.lit(TRIM))
-    parsed = trimmed.try_cast("double")
     lines = (
         metric_lines.select(
             "file_path", "line_no", run_dir.alias("run_dir"), name.alias("file_name"), trimmed.alias("t"),
@@ -31,7 +32,7 @@ def metric_log_values(metric_lines: DataFrame) -> DataFrame:
         .withColumn("model", F.lower(F.regexp_extract("file_name", NAME, 1)))
         .withColumn("batch_size", F.regexp_extract("file_name", NAME, 2).try_cast("int"))
     )
-    parsed = F.col("t").try_cast("double")
+    parsed = F.when(F.col("t").rlike(NUMBER), F.col("t").try_cast("double"))
     value = F.when(~F.isnan(parsed), parsed)
     in_file = Window.partitionBy("file_path").orderBy("line_no")
     return lines.select(

@@ -29,7 +29,7 @@ MEMBERS = "try_variant_get(v, '$', 'map<string,variant>')"
 def _members_ok() -> Column:
     """Every member is an object and every member name is a decimal integer."""
     return F.expr(
-        f"forall(map_entries({MEMBERS}), e -> e.key rlike '^[0-9]+$' "
+        f"forall(map_entries({MEMBERS}), e -> e.key rlike '^[0-9]+\\\\z' "
         "and coalesce(schema_of_variant(e.value) like 'OBJECT<%', false))"
     )
 
@@ -49,7 +49,11 @@ def spread(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``v`` (parsed VARIANT), ``ok`` and ``n_entries`` to each line."""
-    parsed = lines.withColumn("v", F.expr("try_parse_json(value)"))
+    # The parser stops after the first value, so the line is wrapped in an object that ends in a member only this line can name.
+    whole = F.expr("try_parse_json(concat('{\"line\":', value, ',\"', md5(value), '\":1}'))")
+    ended = F.expr("try_variant_get(whole, concat('$.', md5(value)), 'int') = 1")
+    line = F.expr("try_variant_get(whole, '$.line', 'variant')")
+    parsed = lines.withColumn("whole", whole).withColumn("v", F.when(ended, line)).drop("whole")
     members = F.expr(MEMBERS)
     ok = members.isNotNull() & F.coalesce(_members_ok(), F.lit(False))
     return (
@@ -94,6 +98,17 @@ def parse_label(label_raw: Column) -> Column:
     return F.when(value.between(-(2**31), 2**31 - 1), value.cast("int"))
 
 
+def row_id() -> Column:
+    """Row position that an entry's name gives; null for a number too large to be one."""
+    return F.col("row_key").try_cast("bigint")
+
+
+def entry_reason() -> Column:
+    """Why an entry with its parsed ``label`` can't become a record; null if it can."""
+    good = F.coalesce(F.col("label").isin(*VALID_LABELS), F.lit(False))
+    return F.when(~good, "bad_label").when(row_id().isNull(), "bad_row_key")
+
+
 def line_status(lines: DataFrame) -> DataFrame:
     """Thin per-line metadata with the replay decision.
 
@@ -128,12 +143,12 @@ def payload_records(lines: DataFrame, runs: DataFrame, n_lines_bound: int, n_run
     modes = broadcast_if_bounded(runs.select("run_id", "mode"), n_runs_bound)
     return (
         entries.withColumn("label", parse_label(F.col("label_raw")))
-        .where(F.col("label").isin(*VALID_LABELS))
+        .where(F.col("label").isin(*VALID_LABELS) & row_id().isNotNull())
         .join(modes, "run_id", "left")
         .select(
             "run_id",
             F.col("seq").alias("batch_id"),
-            F.col("row_key").cast("bigint").alias("row_id"),
+            row_id().alias("row_id"),
             "mode",
             "label",
             "text",
@@ -155,7 +170,7 @@ def payload_rejects(lines: DataFrame, n_lines_bound: int) -> DataFrame:
         .alias("reason"),
     )
     entries = counted_entries(lines, n_lines_bound)
-    entry_rows = entries.where(
-        ~F.coalesce(parse_label(F.col("label_raw")).isin(*VALID_LABELS), F.lit(False))
-    ).select("line_id", "run_id", "seq", "row_key", F.lit("bad_label").alias("reason"))
+    entry_rows = entries.withColumn("label", parse_label(F.col("label_raw"))).select(
+        "line_id", "run_id", "seq", "row_key", entry_reason().alias("reason")
+    ).where("reason is not null")
     return line_rows.unionByName(entry_rows)

@@ -101,8 +101,8 @@ class StreamIngest:
             "label", payload.parse_label(F.col("label_raw"))
         ).persist()
         modes = broadcast_if_bounded(self.runs, self.n_runs_bound)
-        records = entries.where(F.col("label").isin(*payload.VALID_LABELS)).join(modes, "run_id", "left").select(
-            "run_id", F.col("seq").alias("batch_id"), F.col("row_key").cast("bigint").alias("row_id"),
+        records = entries.where(payload.entry_reason().isNull()).join(modes, "run_id", "left").select(
+            "run_id", F.col("seq").alias("batch_id"), payload.row_id().alias("row_id"),
             "mode", "label", "text",
         )
         write_part(records, f"{self.records_path}/epoch={epoch_id}")
@@ -111,9 +111,7 @@ class StreamIngest:
             "line_id", "run_id", "seq", F.lit(None).cast("string").alias("row_key"),
             F.when(F.col("seq").isNull(), "null_seq").when(~F.col("ok"), "bad_payload").otherwise("replay").alias("reason"),
         )
-        entry_rejects = entries.where(~F.coalesce(F.col("label").isin(*payload.VALID_LABELS), F.lit(False))).select(
-            "line_id", "run_id", "seq", "row_key", F.lit("bad_label").alias("reason")
-        )
+        entry_rejects = entries.select("line_id", "run_id", "seq", "row_key", payload.entry_reason().alias("reason")).where("reason is not null")
         write_part(line_rejects.unionByName(entry_rejects), f"{self.rejects_path}/epoch={epoch_id}")
         entries.unpersist()
 
@@ -130,7 +128,7 @@ class StreamIngest:
         return [(r.run_id, r.seq, r.mode, r.epoch) for r in todo.orderBy("run_id", "seq").collect()]
 
     def dispatch(self, epoch_id: int = 0) -> None:
-        """Run the handler on every pending batch in order, then record them as dispatched.
+        """Run the handler on every pending batch in order, and record each as dispatched when it is done.
 
         Records are read from the epoch folder that holds the batch, so a batch
         costs a scan of its own epoch, not of everything ingested so far. A
@@ -138,14 +136,14 @@ class StreamIngest:
         per-record input (features, holdout flags) once, for all the epoch's
         batches; each batch then only filters the prepared table.
         Handlers skip batches whose output already exists, so a dispatch
-        replayed after a failure repeats no work.
+        replayed after a failure repeats no work. Batches without records are
+        never handed over.
         """
         todo = self.pending()
         if not todo:
             return
         epochs: dict[int, DataFrame] = {}
         sizes: dict[tuple[int, int], int] = {}
-        done = []
         try:
             for run_id, batch_id, mode, epoch in todo:
                 if epoch not in epochs:
@@ -157,12 +155,11 @@ class StreamIngest:
                         sizes[(r.run_id, r.batch_id)] = r["count"]
                 batch = epochs[epoch].where((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id))
                 n_rows = sizes.get((run_id, batch_id), 0)
+                if not n_rows:
+                    continue
                 self.handler(batch, run_id, batch_id, mode, n_rows)
-                done.append((run_id, batch_id, mode, n_rows))
+                write_part(self.spark.createDataFrame([(run_id, batch_id, mode, n_rows)], DISPATCHED_SCHEMA),
+                           f"{self.dispatched_path}/b={run_id}_{batch_id}")
         finally:
-            if done:
-                first_run, first_seq = todo[0][0], todo[0][1]
-                write_part(self.spark.createDataFrame(done, DISPATCHED_SCHEMA),
-                           f"{self.dispatched_path}/e={epoch_id}_{first_run}_{first_seq}")
             for df in epochs.values():
                 df.unpersist()

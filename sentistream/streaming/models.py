@@ -30,6 +30,10 @@ class WrongModelKind(RuntimeError):
     pass
 
 
+class VersionExists(RuntimeError):
+    pass
+
+
 @dataclass
 class ModelStore:
     spark: SparkSession
@@ -54,8 +58,10 @@ class ModelStore:
         return cat is not None and cat.where((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id)).limit(1).count() > 0
 
     def save(self, version: int, rows: DataFrame, meta: dict) -> None:
-        """Write the model rows, then the description row that completes the version."""
+        """Write the model rows, then the description row that completes the version; refuses to replace a complete one."""
         d = self._version_dir(version)
+        if read_or_none(self.spark, f"{d}/meta") is not None:
+            raise VersionExists(f"model version {version} in {self.root} is complete")
         write_part(rows, f"{d}/rows")
         row = dict(meta, version=version)
         write_part(self.spark.createDataFrame([row], META_SCHEMA), f"{d}/meta")

@@ -50,3 +50,20 @@ def test_records_and_rejects(spark):
     assert rej[(10, None)] == "bad_payload"
     assert rej[(6, "0")] == rej[(6, "1")] == rej[(6, "3")] == "bad_label"
     assert (6, "2") not in rej and (1, None) not in rej
+
+
+def test_only_whole_lines_with_decimal_names_count(spark):
+    good = '{"0": {"feature0": 4, "feature1": "a"}}'
+    values = [good, f" {good}\n", f"{good} trailing", good + good, f"{good},{good}", '{"0\\n": {"feature0": 4}}', '{}],[{}', '{},"x":1} y']
+    lines = spark.createDataFrame([(i, 1, i, "2026-05-01 00:00:00", v) for i, v in enumerate(values)],
+                                  "line_id long, run_id long, seq long, received_at string, value string")
+    got = {r.line_id: r.ok for r in payload.decode_payload_lines(lines).collect()}
+    assert got == {i: i < 2 for i in range(len(values))}
+
+
+def test_an_oversized_row_name_is_one_reject(spark):
+    value = '{"0": {"feature0": 4, "feature1": "a"}, "99999999999999999999": {"feature0": 4, "feature1": "b"}}'
+    lines = spark.createDataFrame([(1, 1, 0, "2026-05-01 00:00:00", value)], "line_id long, run_id long, seq long, received_at string, value string")
+    runs = spark.createDataFrame([(1, "train")], "run_id long, mode string")
+    assert [r.text for r in payload.payload_records(lines, runs, 1, 1).collect()] == ["a"]
+    assert [(r.row_key, r.reason) for r in payload.payload_rejects(lines, 1).collect()] == [("99999999999999999999", "bad_row_key")]
