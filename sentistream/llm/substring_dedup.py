@@ -167,7 +167,8 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
             yield record_batch(rows, BLOBS)
 
     def search(table: pa.Table) -> pa.Table:
-        known, texts, parts = [], [], []
+        known = [[np.empty(0, np.int64)] * 3]
+        texts, parts = [], []
         for text, data in zip(table["text"].to_pylist(), table["data"].to_pylist(), strict=True):
             if text is None:
                 known.append(unpack(data, np.int64, np.int32, np.int32))
