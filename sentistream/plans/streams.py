@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentistream.functions.hashing import DEFAULT_WIDTH
+from sentistream.plans.clusters import fit_shared_centres
 from sentistream.plans.inputs import Inputs
 from sentistream.plans.models import fit_bernoulli, fit_multinomial
 from sentistream.session import new_work_dir
@@ -111,11 +112,15 @@ def model_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def train_logistic_stream(spark: SparkSession, root: str) -> DataFrame:
+def _train_logistic(spark: SparkSession, root: str) -> StreamJob:
     job = StreamJob(spark, root, "logistic")
     trainer = jobs.LogisticTrainer(spark, f"{job.work}/model", job.inp.lexicon)
     job.run(job.ingest(trainer))
-    return ModelStore(spark, f"{job.work}/model").load("logistic")[0]
+    return job
+
+
+def train_logistic_stream(spark: SparkSession, root: str) -> DataFrame:
+    return ModelStore(spark, f"{_train_logistic(spark, root).work}/model").load("logistic")[0]
 
 
 def _bernoulli_holdout(spark: SparkSession, root: str) -> StreamJob:
@@ -139,16 +144,20 @@ def write_batch_metrics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def train_mlp_holdout_stream(spark: SparkSession, root: str) -> DataFrame:
+def _train_mlp(spark: SparkSession, root: str) -> StreamJob:
     job = StreamJob(spark, root, "mlp-holdout")
     trainer = jobs.MLPHoldoutTrainer(spark, f"{job.work}/model", f"{job.work}/out", job.inp.lexicon)
     job.run(job.ingest(trainer))
-    return spark.read.parquet(f"{job.work}/out/summary/*")
+    return job
+
+
+def train_mlp_holdout_stream(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{_train_mlp(spark, root).work}/out/summary/*")
 
 
 def cluster_kmeans_stream(spark: SparkSession, root: str) -> DataFrame:
     job = StreamJob(spark, root, "kmeans")
-    handler = jobs.KMeansStream(spark, f"{job.work}/out", job.inp.lexicon, job.inp.n_runs)
+    handler = jobs.KMeansStream(spark, f"{job.work}/out", job.inp.lexicon)
     job.run(job.ingest(handler))
     return spark.read.parquet(f"{job.work}/out/metrics/*")
 
@@ -165,9 +174,9 @@ def _saved_static_model(spark: SparkSession, root: str, kind: str, work: str) ->
     return path
 
 
-def _evaluate(spark: SparkSession, root: str, kind: str, sink_cls=jobs.Evaluator) -> StreamJob:
+def _evaluate(spark: SparkSession, root: str, kind: str, sink_cls=jobs.Evaluator, model_dir: str | None = None) -> StreamJob:
     job = StreamJob(spark, root, f"evaluate-{kind}")
-    model_dir = _saved_static_model(spark, root, kind, job.work)
+    model_dir = model_dir or _saved_static_model(spark, root, kind, job.work)
     handler = sink_cls(spark, model_dir, f"{job.work}/out", job.inp.lexicon, kind)
     job.run(job.ingest(handler))
     return job
@@ -189,6 +198,40 @@ def evaluate_bernoulli_test_stream(spark: SparkSession, root: str) -> DataFrame:
     return _metrics_table(spark, f"{job.work}/out/metrics")
 
 
+def _with_confusion(spark: SparkSession, out: str) -> DataFrame:
+    """Metrics and the four confusion counts per batch, label 0 as the positive class."""
+    def cell(label: int, prediction: int):
+        return F.sum(F.when((F.col("label") == label) & (F.col("prediction") == prediction), F.col("n_rows")))
+
+    cells = spark.read.parquet(f"{out}/confusion").groupBy(F.col("run_id").cast("bigint"), F.col("batch_id").cast("bigint")).agg(
+        cell(0, 0).alias("tp"), cell(0, 4).alias("fn"), cell(4, 0).alias("fp"), cell(4, 4).alias("tn"))
+    return _metrics_table(spark, f"{out}/metrics").join(cells.toDF("run_id", "batch_id", "tp", "fn", "fp", "tn"), ["run_id", "batch_id"])
+
+
+def evaluate_logistic_test_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per test batch: how the logistic model does that the training stream leaves."""
+    model = f"{_train_logistic(spark, root).work}/model"
+    return _with_confusion(spark, f"{_evaluate(spark, root, 'logistic', model_dir=model).work}/out")
+
+
+def evaluate_mlp_test_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per test batch: how the perceptron does that the training stream leaves."""
+    model = f"{_train_mlp(spark, root).work}/model"
+    return _with_confusion(spark, f"{_evaluate(spark, root, 'mlp', model_dir=model).work}/out")
+
+
+def evaluate_kmeans_test_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per test batch: agreement of labels with two centres carried through all training batches."""
+    model = f"{new_work_dir(spark, 'shared-centres')}/model"
+    centres = fit_shared_centres(Inputs(spark, root))
+    if centres is not None:
+        ModelStore(spark, model).save(1, centres, dict(run_id=None, batch_id=None, kind="kmeans", width=DEFAULT_WIDTH,
+                                                       signed=True, normalized=True, n_rows=None))
+    m = _with_confusion(spark, f"{_evaluate(spark, root, 'kmeans', model_dir=model).work}/out")
+    return m.select("run_id", "batch_id", "n_rows", F.col("accuracy").alias("accuracy_raw"),
+                    F.greatest("accuracy", 1 - F.col("accuracy")).alias("accuracy_aligned"), "precision", "recall", "tp", "fn", "fp", "tn")
+
+
 def stream_predictions_sink(spark: SparkSession, root: str) -> DataFrame:
     job = _evaluate(spark, root, "multinomial", jobs.PredictionSink)
     return spark.read.parquet(f"{job.work}/out/predictions").select(

@@ -137,11 +137,15 @@ class StreamIngest:
         batches; each batch then only filters the prepared table.
         Handlers skip batches whose output already exists, so a dispatch
         replayed after a failure repeats no work. Batches without records are
-        never handed over.
+        never handed over. A handler with an ``evaluate`` method, for which
+        batches don't depend on each other, gets an epoch's pending records at once.
         """
         todo = self.pending()
         if not todo:
             return
+        if hasattr(self.handler, "evaluate"):
+            self._dispatch_together(todo)
+            return
         epochs: dict[int, DataFrame] = {}
         sizes: dict[tuple[int, int], int] = {}
         try:
@@ -163,3 +167,14 @@ class StreamIngest:
         finally:
             for df in epochs.values():
                 df.unpersist()
+
+    def _dispatch_together(self, todo: list[tuple[int, int, str, int]]) -> None:
+        for epoch in sorted({t[3] for t in todo}):
+            batches = self.spark.createDataFrame([t[:2] for t in todo if t[3] == epoch], "run_id bigint, batch_id bigint")
+            recs = self.spark.read.parquet(f"{self.records_path}/epoch={epoch}")
+            recs = recs.join(broadcast_if_bounded(batches, len(todo)), ["run_id", "batch_id"], "left_semi")
+            if recs.isEmpty():  # what is left of this epoch are batches without records
+                continue
+            self.handler.evaluate(recs)
+            sizes = recs.groupBy("run_id", "batch_id", "mode").agg(F.count("*").alias("n_rows"))
+            write_part(sizes, f"{self.dispatched_path}/epoch={epoch}")

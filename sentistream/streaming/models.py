@@ -53,9 +53,11 @@ class ModelStore:
         top = cat.orderBy(F.col("version").desc()).limit(1).collect()
         return (top[0].version, top[0].asDict()) if top else None
 
-    def has_batch(self, run_id: int, batch_id: int) -> bool:
+    def version_of(self, run_id: int, batch_id: int) -> int | None:
+        """The complete version that ends with this batch."""
         cat = self.catalogue()
-        return cat is not None and cat.where((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id)).limit(1).count() > 0
+        row = None if cat is None else cat.where((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id)).first()
+        return None if row is None else row.version
 
     def save(self, version: int, rows: DataFrame, meta: dict) -> None:
         """Write the model rows, then the description row that completes the version; refuses to replace a complete one."""

@@ -86,7 +86,7 @@ def test_kmeans_update_from_seeds(spark, rows, query):
     counts = spark.createDataFrame([(1, 0, 0), (1, 1, 0)], "run_id long, cluster int, n_rows long")
     d = kmeans.nearest(kmeans.distances(rows, KEYS, seeds, 1, WIDTH))
     assigned = rows.join(d.select(*KEYS, "cluster"), KEYS).select("run_id", "cluster", "x")
-    centres, new_counts = kmeans.update(seeds, counts, assigned)
+    centres, new_counts = kmeans.update(seeds, counts, assigned, 1)
     c = {(r.cluster, r.bucket): r.value for r in centres.collect()}
     assert c[(0, 0)] == pytest.approx(0.8) and c[(0, 1)] == pytest.approx(0.4)
     assert c[(1, 2)] == pytest.approx(1.0)
@@ -101,3 +101,22 @@ def test_empty_vector_gets_the_prior(spark, rows):
     pred = bayes.multinomial_predict(empty, KEYS + ["label"], model, WIDTH).first()
     assert pred.prediction == 0
     assert pred.margin == pytest.approx(math.log(1 / 3) - math.log(2 / 3))
+
+
+def test_a_centre_can_be_the_zero_vector(spark):
+    data = [(1, 0, 0, []), (1, 0, 1, [(0, 1.0)]), (1, 0, 2, [])]
+    empty_first = spark.createDataFrame(data, f"run_id long, batch_id long, row_id long, x {VECTOR_TYPE}")
+    # Rows 0 and 2 are empty texts: whichever row is drawn first, the other centre is at distance 1.
+    centres = kmeans.seed_centres(empty_first, 1, WIDTH).drop("row_id")
+    assert {r.cluster for r in centres.collect()} == {0, 1}
+    zero = spark.createDataFrame([(1, 0, kmeans.PRESENT, 0.0), (1, 1, kmeans.PRESENT, 0.0), (1, 1, 0, 1.0)],
+                                 "run_id long, cluster int, bucket int, value double")
+    got = {r.row_id: (r.d0, r.d1, r.cluster) for r in kmeans.nearest(kmeans.distances(empty_first, KEYS, zero, 1, WIDTH)).collect()}
+    assert got == {0: (0.0, 1.0, 0), 1: (1.0, 0.0, 1), 2: (0.0, 1.0, 0)}
+
+
+def test_sgd_pass_steps_once_per_record(spark, query):
+    w = {r.bucket: r.weight for r in linear.sgd_pass(query, linear.zero_weights(spark), 0, 1, width=WIDTH).collect()}
+    assert w[2] == pytest.approx(-0.5 * linear.rate(0)) and w[-1] == pytest.approx(-0.005 * linear.rate(0))
+    shards = linear.sgd_pass(query, linear.zero_weights(spark), 0, 2, shard_rows=1, width=WIDTH)
+    assert {r.bucket: r.weight for r in shards.collect()}[2] == pytest.approx(w[2] / 2)

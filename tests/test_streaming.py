@@ -71,7 +71,7 @@ def test_kmeans_stream_equals_static_batches(spark, data_dir, split_dir):
     from sentistream.plans import clusters
 
     job = streams.StreamJob(spark, split_dir, "kmeans", file_glob="stream_lines_*.parquet", max_files_per_trigger=1)
-    handler = jobs.KMeansStream(spark, f"{job.work}/out", job.inp.lexicon, job.inp.n_runs)
+    handler = jobs.KMeansStream(spark, f"{job.work}/out", job.inp.lexicon)
     job.run(job.ingest(handler))
     streamed = spark.read.parquet(f"{job.work}/out/metrics/*")
     static = clusters.cluster_batches(spark, f"{data_dir}/sf0.001")
