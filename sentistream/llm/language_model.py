@@ -5,10 +5,10 @@ of any word at all are mixed. The mixture depends on how frequent the context
 is, and expectation-maximisation learns it on held-out counts: every training
 token in turn is deleted from the counts that predict it.
 
-Counts meet in shards, by word. Words and word pairs that make up a fixed share
-of all tokens are few whatever the size of the corpus; every task knows them,
-so none of them crowds one shard. A pair's context counts as rare, and all rare
-contexts as one, when it doesn't make up that share.
+Counts meet in shards. Words and word pairs that make up a fixed share of all
+tokens are few whatever the size of the corpus; every task knows their counts,
+so none of them crowds one shard. All others are counted just as exactly: pairs
+meet by their context first, then by their word.
 """
 
 from __future__ import annotations
@@ -25,7 +25,10 @@ from sentistream.llm.words import blocks, hashes, mixed, pack, record_batch, tex
 
 #: Bins per factor of ten in which estimates are tallied for the mixture.
 BINS = 20
-BUCKETS = 8
+#: More than any bin, to number combinations of bins.
+BIN_LIMIT = 1 << 12
+#: A context's frequency bucket is the number of binary digits of its count.
+BUCKETS = 64
 SHARD_BYTES = 24 << 20
 BLOBS = pa.schema([("shard", pa.int32()), ("own", pa.bool_()), ("data", pa.binary())])
 
@@ -40,25 +43,22 @@ class Counts:
     word_counts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
     pairs: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
     pair_counts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
-    mixture: np.ndarray = field(default_factory=lambda: np.full((BUCKETS + 1, 3), 1 / 3))
-
-    def buckets(self) -> np.ndarray:
-        """Frequency bucket of each frequent word as a context, by factors of three; 0 for rare ones."""
-        share = self.word_counts / max(1, self.tokens)
-        found = np.clip(np.ceil(-np.log(np.maximum(share, 1e-12)) / np.log(3)), 1, BUCKETS).astype(np.int64)
-        found[0] = 0
-        return found
+    mixture: np.ndarray = field(default_factory=lambda: np.full((BUCKETS, 3), 1 / 3))
 
     def probability(self, pair: np.ndarray, word: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """Mixed estimate from the counts of the pair and the word, and the number of the context."""
-        mix = self.mixture[self.buckets()[context]]
-        after = np.where(context > 0, pair / np.maximum(1, self.word_counts[context]), 0)
-        return mix[:, 0] * after + mix[:, 1] * word / max(1, self.tokens) + mix[:, 2] / (self.distinct + 1)
+        """Mixed estimate from the counts of the pair, the word and the context."""
+        mix = self.mixture[buckets(context)]
+        return mix[:, 0] * pair / np.maximum(1, context) + mix[:, 1] * word / max(1, self.tokens) + mix[:, 2] / (self.distinct + 1)
 
     def base(self, word: np.ndarray) -> np.ndarray:
         return np.log10((word + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
 
 
+def buckets(count: np.ndarray) -> np.ndarray:
+    """Frequency bucket of contexts by their counts, by factors of two; 0 for contexts never seen."""
+    return np.frexp(count)[1]
+
+
 def places(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """1-based place of each value in a sorted array, 0 where it is missing."""
     if not len(known):
@@ -69,23 +69,35 @@ def places(known: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Tokens:
-    """The tokens of a block of documents: word hash, key of the shard, numbers of word and context, and document."""
+    """The tokens of a block of documents.
+
+    ``number`` and ``context`` are the places of the word and the one before it
+    among the frequent words, 0 for others. ``key`` leads a pair to its shard:
+    the hash of a rare context, else that of a rare word, else that of the pair.
+    ``other`` tells the pairs of one key apart: by the word's hash where both
+    are rare (``lone``), else by the two places.
+    """
 
     word: np.ndarray
     doc: np.ndarray
-    key: np.ndarray
     number: np.ndarray
     context: np.ndarray
+    key: np.ndarray
+    other: np.ndarray
+    lone: np.ndarray
 
 
 def read_tokens(texts: list[bytes], counts: Counts) -> Tokens:
     """Lower-cased words, each text closed by an end token, which is also the context of the next text's first word."""
     split = [t.lower().split() for t in texts]
     word = hashes([w for words in split for w in (*words, b"")])
+    before = np.concatenate([hashes([b""]), word[:-1]])
     number = places(counts.words, word)
-    context = np.concatenate([places(counts.words, hashes([b""])), number[:-1]])
-    pair = mixed(word + mixed(context.astype(np.uint64) + np.uint64(1)))
-    return Tokens(word, np.repeat(np.arange(len(texts)), [len(w) + 1 for w in split]), np.where(number > 0, pair, word), number, context)
+    context = np.concatenate([places(counts.words, before[:1]), number[:-1]])
+    lone = (number == 0) & (context == 0)
+    key = np.where(context == 0, before, np.where(number == 0, word, mixed(word + mixed(before))))
+    other = np.where(lone, word, (number << 32 | context).astype(np.uint64))
+    return Tokens(word, np.repeat(np.arange(len(texts)), [len(w) + 1 for w in split]), number, context, key, other, lone)
 
 
 def _by_shard(shards: int, key: np.ndarray, *columns: np.ndarray) -> list[tuple]:
@@ -107,6 +119,30 @@ def _sum_by(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[new], group
 
 
+@dataclass
+class Pairs:
+    """Distinct pairs of a shard: hash of a rare word, place of a frequent one, and the counts of pair and context."""
+
+    key: np.ndarray
+    word: np.ndarray
+    number: np.ndarray
+    pair: np.ndarray
+    context: np.ndarray
+
+
+def _meet(counts: Counts, key: np.ndarray, other: np.ndarray, lone: np.ndarray, n: np.ndarray) -> tuple[Pairs, np.ndarray]:
+    """Count pairs and their contexts where all pairs of a rare context are; also each row's number among the pairs."""
+    first, group = _sum_by(key, other)
+    pair = np.bincount(group, n).astype(np.int64)
+    key, other, lone = key[first], other[first], lone[first]
+    number, context = (np.where(lone, 0, part).astype(np.int64) for part in (other >> np.uint64(32), other & np.uint64(0xFFFFFFFF)))
+    size, rare = counts.word_counts[context], context == 0
+    if rare.any():
+        same = np.unique(key[rare], return_inverse=True)[1]
+        size[rare] = np.bincount(same, pair[rare])[same]
+    return Pairs(key, np.where(lone, other, key), number, pair, size), group
+
+
 def _count_words(docs: DataFrame, shards: int, share: float) -> Counts:
     """Exact totals, and the words that make up ``share`` of the training tokens."""
 
@@ -142,8 +178,8 @@ def _bin(p: np.ndarray) -> np.ndarray:
 def learn_mixture(tally: np.ndarray, nothing: float, rounds: int = 60) -> np.ndarray:
     """Mixture weights per bucket by expectation-maximisation; ``tally`` has bucket, two bins and a count a row."""
     value = lambda b: np.where(b >= 0, 10.0 ** (-b / BINS), 0)
-    out = np.full((BUCKETS + 1, 3), 1 / 3)
-    for bucket in range(BUCKETS + 1):
+    out = np.full((BUCKETS, 3), 1 / 3)
+    for bucket in range(BUCKETS):
         rows = tally[tally[:, 0] == bucket]
         if not len(rows):
             continue
@@ -161,37 +197,53 @@ def _count_pairs(docs: DataFrame, shards: int, share: float, counts: Counts) ->
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             t = read_tokens(block["text"].to_pylist(), counts)
-            first, group = _sum_by(t.key, t.context)
-            n = np.bincount(group).astype(np.int32)
-            yield record_batch(_by_shard(shards, t.key[first], t.number[first].astype(np.int32), t.context[first].astype(np.int32), n), BLOBS)
-
-    def merge(table: pa.Table) -> pa.Table:
-        parts = [unpack(d, np.uint64, np.int32, np.int32, np.int32) for d in table["data"].to_pylist()]
-        key, number, context, n = (np.concatenate([p[i] for p in parts]) for i in range(4))
-        first, group = _sum_by(key, context)
-        pair = np.bincount(group, n)
-        key, number, context = key[first], number[first], context[first]
-        word = np.where(number > 0, counts.word_counts[number], np.bincount(same := np.unique(key, return_inverse=True)[1], pair)[same])
-        often = (number > 0) & (pair >= share * counts.tokens)
-        after = np.where(context > 0, (pair - 1) / np.maximum(1, counts.word_counts[context] - 1), 0)
-        tally = np.column_stack([counts.buckets()[context], _bin(after), _bin((word - 1) / max(1, counts.tokens - 1))])
-        rows, group = np.unique(tally, axis=0, return_inverse=True)
-        total = np.bincount(group.ravel(), pair).astype(np.int64)
-        return pa.table({"tally": [pack(np.column_stack([rows, total]).astype(np.int64))], "often": [pack(key[often], pair[often].astype(np.int64))]})
-
-    tally, pairs, pair_counts = np.empty((0, 4), np.int64), [], []
-    merged = docs.mapInArrow(read, "shard int, own boolean, data binary").groupBy("shard").applyInArrow(merge, "tally binary, often binary")
-    for row in merged.toLocalIterator():
-        rows, group = np.unique(np.concatenate([tally, unpack(row["tally"], np.int64)[0].reshape(-1, 4)])[:, :3], axis=0, return_inverse=True)
-        n = np.concatenate([tally[:, 3], unpack(row["tally"], np.int64)[0].reshape(-1, 4)[:, 3]])
-        tally = np.column_stack([rows, np.bincount(group.ravel(), n).astype(np.int64)])
-        key, n = unpack(row["often"], np.uint64, np.int64)
-        pairs.append(key)
-        pair_counts.append(n)
-    if pairs:
-        pair, n = np.concatenate(pairs), np.concatenate(pair_counts)
-        order = np.argsort(pair)
-        counts.pairs, counts.pair_counts = pair[order], np.concatenate([[0], n[order]])
+            first, group = _sum_by(t.key, t.other)
+            yield record_batch(_by_shard(shards, t.key[first], t.other[first], t.lone[first], np.bincount(group).astype(np.int32)), BLOBS)
+
+    def tallied(code: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        code, group = np.unique(code * BIN_LIMIT + _bin((word - 1) / max(1, counts.tokens - 1)) + 1, return_inverse=True)
+        return code, np.bincount(group, n, len(code)).astype(np.int64)
+
+    def by_context(table: pa.Table) -> pa.Table:
+        parts = [unpack(d, np.uint64, np.uint64, bool, np.int32) for d in table["data"].to_pylist()]
+        p, _ = _meet(counts, *(np.concatenate([part[i] for part in parts]) for i in range(4)))
+        code = buckets(p.context).astype(np.int64) * BIN_LIMIT + _bin((p.pair - 1) / np.maximum(1, p.context - 1)) + 1
+        known = p.number > 0
+        often = known & (p.pair >= share * counts.tokens)
+        own = pack(*tallied(code[known], counts.word_counts[p.number[known]], p.pair[known]), p.key[often], p.pair[often])
+        word, code, n = p.word[~known], code[~known], p.pair[~known]
+        first, group = _sum_by(word, code)
+        rows = _by_shard(shards, word[first], code[first], np.bincount(group, n, len(first)).astype(np.int64))
+        return pa.Table.from_batches([record_batch([*rows, (table["shard"][0].as_py(), True, own)], BLOBS)])
+
+    def by_word(table: pa.Table) -> pa.Table:
+        own, data = table["own"].to_pylist(), table["data"].to_pylist()
+        out = []
+        for d in (d for d, o in zip(data, own, strict=True) if o):
+            code, n, key, pair = unpack(d, np.int64, np.int64, np.uint64, np.int64)
+            out += [(False, code, n), (True, key.view(np.int64), pair)]
+        parts = [unpack(d, np.uint64, np.int64, np.int64) for d, o in zip(data, own, strict=True) if not o]
+        if parts:
+            word, code, n = (np.concatenate([p[i] for p in parts]) for i in range(3))
+            same = np.unique(word, return_inverse=True)[1]
+            out.append((False, *tallied(code, np.bincount(same, n)[same], n)))
+        return pa.table({
+            "often": np.repeat([o for o, *_ in out], [len(c) for _, c, _ in out]),
+            "code": np.concatenate([c for _, c, _ in out]), "n": np.concatenate([n for *_, n in out])})
+
+    found = (
+        docs.mapInArrow(read, "shard int, own boolean, data binary")
+        .groupBy("shard").applyInArrow(by_context, "shard int, own boolean, data binary")
+        .groupBy("shard").applyInArrow(by_word, "often boolean, code long, n long")
+        .groupBy("often", "code").agg(F.sum("n").alias("n")).toArrow()
+    )
+    often, code, n = (found[c].to_numpy() for c in ("often", "code", "n"))
+    often = often.astype(bool)
+    pair = code[often].view(np.uint64)
+    order = np.argsort(pair)
+    counts.pairs, counts.pair_counts = pair[order], np.concatenate([[0], n[often][order]])
+    code, n = code[~often], n[~often]
+    tally = np.column_stack([code // BIN_LIMIT**2, code // BIN_LIMIT % BIN_LIMIT - 1, code % BIN_LIMIT - 1, n])
     counts.mixture = learn_mixture(tally, 1 / (counts.distinct + 1))
     return counts
 
@@ -205,6 +257,7 @@ def score_texts(docs: DataFrame, training: Column, share: float = 2e-5) -> DataF
     null text counts as empty and has the end token alone. Rows with one doc_id
     are summed up as one document, so it should be unique; without training
     rows every token has the same probability. Other columns are ignored.
+    ``share`` only sets which counts every task holds; scores don't depend on it.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(8, size // SHARD_BYTES)
@@ -215,36 +268,56 @@ def score_texts(docs: DataFrame, training: Column, share: float = 2e-5) -> DataF
         for block in blocks(batches):
             ids, known = np.array(block["doc_id"].to_pylist(), np.int64), np.array(block["taught"].to_pylist(), bool)
             t = read_tokens(block["text"].to_pylist(), counts)
-            place = np.where(t.number > 0, places(counts.pairs, t.key), 0)
+            place = np.where((t.number > 0) & (t.context > 0), places(counts.pairs, t.key), 0)
             here, size = place > 0, len(ids)
             word = counts.word_counts[t.number[here]]
-            score = np.log10(counts.probability(counts.pair_counts[place[here]], word, t.context[here]))
+            score = np.log10(counts.probability(counts.pair_counts[place[here]], word, counts.word_counts[t.context[here]]))
             sums = [np.bincount(t.doc[here], v, size) for v in (counts.base(word), score)]
             own = pack(ids, np.bincount(t.doc, minlength=size), np.bincount(t.doc[here], minlength=size), *sums)
             away = ~here
-            rows = _by_shard(shards, t.key[away], t.number[away].astype(np.int32), t.context[away].astype(np.int32), ids[t.doc[away]], known[t.doc[away]])
+            rows = _by_shard(shards, t.key[away], t.other[away], t.lone[away], ids[t.doc[away]], known[t.doc[away]])
             yield record_batch([*rows, (int(ids[0]) % shards, True, own)], BLOBS)
 
-    def merge(table: pa.Table) -> pa.Table:
-        own = table["own"].to_pylist()
-        data = table["data"].to_pylist()
-        sums = [unpack(d, np.int64, np.int64, np.int64, float, float) for d, o in zip(data, own, strict=True) if o]
-        parts = [unpack(d, np.uint64, np.int32, np.int32, np.int64, bool) for d, o in zip(data, own, strict=True) if not o]
-        if parts:
-            key, number, context, doc, known = (np.concatenate([p[i] for p in parts]) for i in range(5))
-            group = _sum_by(key, context)[1]
-            pair = np.bincount(group, known)[group]
-            same = np.unique(key, return_inverse=True)[1]
-            word = np.where(number > 0, counts.word_counts[number], np.bincount(same, known)[same])
-            ids, of = np.unique(doc, return_inverse=True)
-            scores = [np.bincount(of, v) for v in (counts.base(word), np.log10(counts.probability(pair, word, context)))]
-            sums.append([ids, np.zeros(len(ids), np.int64), np.bincount(of, word > 0).astype(np.int64), *scores])
-        return pa.table(dict(zip(names, (np.concatenate([s[i] for s in sums]) for i in range(5)), strict=True)))
+    def summed(doc: np.ndarray, pair: np.ndarray, word: np.ndarray, context: np.ndarray) -> list[np.ndarray]:
+        ids, of = np.unique(doc, return_inverse=True)
+        scores = [np.bincount(of, v, len(ids)) for v in (counts.base(word), np.log10(counts.probability(pair, word, context)))]
+        return [ids, np.zeros(len(ids), np.int64), np.bincount(of, word > 0, len(ids)).astype(np.int64), *scores]
+
+    def split(table: pa.Table, *kinds: type) -> tuple[list, list]:
+        """Sums per document, and the columns of the tokens that still need counts."""
+        rows = list(zip(table["own"].to_pylist(), table["data"].to_pylist(), strict=True))
+        parts = [unpack(d, *kinds) for own, d in rows if not own]
+        return [unpack(d, np.int64, np.int64, np.int64, float, float) for own, d in rows if own], [np.concatenate(c) for c in zip(*parts, strict=True)]
+
+    def by_context(table: pa.Table) -> pa.Table:
+        sums, tokens = split(table, np.uint64, np.uint64, bool, np.int64, bool)
+        rows = []
+        if tokens:
+            key, other, lone, doc, known = tokens
+            p, group = _meet(counts, key, other, lone, known)
+            done = p.number[group] > 0
+            at = group[done]
+            sums.append(summed(doc[done], p.pair[at], counts.word_counts[p.number[at]], p.context[at]))
+            at = group[~done]
+            rows = _by_shard(shards, p.word[at], p.pair[at].astype(np.int32), p.context[at], doc[~done], known[~done])
+        shard = table["shard"][0].as_py()
+        return pa.Table.from_batches([record_batch([*rows, *((shard, True, pack(*s)) for s in sums)], BLOBS)])
+
+    def by_word(table: pa.Table) -> pa.Table:
+        sums, tokens = split(table, np.uint64, np.int32, np.int64, np.int64, bool)
+        if tokens:
+            word, pair, context, doc, known = tokens
+            same = np.unique(word, return_inverse=True)[1]
+            sums.append(summed(doc, pair, np.bincount(same, known)[same], context))
+        ids, of = np.unique(np.concatenate([s[0] for s in sums]), return_inverse=True)
+        total = [np.bincount(of, np.concatenate([s[i] for s in sums]), len(ids)) for i in range(1, 5)]
+        return pa.table(dict(zip(names, (ids, *(t.astype(np.int64) for t in total[:2]), *total[2:]), strict=True)))
 
     names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
     parts = text_bytes(docs.withColumn("taught", training), "taught").mapInArrow(read, "shard int, own boolean, data binary")
     return (
-        parts.groupBy("shard").applyInArrow(merge, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        parts.groupBy("shard").applyInArrow(by_context, "shard int, own boolean, data binary")
+        .groupBy("shard").applyInArrow(by_word, "doc_id long, n_tokens long, n_known long, base_score double, score double")
         .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in names[1:]))
         .select("doc_id", "n_tokens", "n_known", F.lit(counts.tokens).cast("long").alias("train_tokens"), "base_score", "score")
     )
