@@ -66,21 +66,15 @@ def distance(p: np.ndarray, q: np.ndarray) -> float:
     return max(0.0, (part(p) + part(q)) / 2) ** 0.5
 
 
-def common_words(docs: DataFrame, size: int, share: float) -> DataFrame:
-    """Up to ``size`` commonest words of each language: lang, word.
-
-    Each block of documents reports the words that make up ``share`` of its
-    words in a language, so it reports few. A word that makes up twice that
-    share of the language can't be missed.
-    """
+def common_words(docs: DataFrame, size: int) -> DataFrame:
+    """The ``size`` commonest words of each language, by their counts over all its documents: lang, word, place."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             found: dict[str, Counter] = {}
             for text, lang in zip(block["text"].to_pylist(), block["lang"].to_pylist(), strict=True):
                 found.setdefault(lang, Counter()).update(w.strip(STOPS) for w in text.split())
-            least = {lang: share * c.total() for lang, c in found.items()}
-            yield record_batch([(lang, w, n) for lang, c in found.items() for w, n in c.items() if n >= least[lang]], schema)
+            yield record_batch([(lang, w, n) for lang, c in found.items() for w, n in c.items()], schema)
 
     schema = pa.schema([("lang", pa.string()), ("word", pa.binary()), ("n", pa.int64())])
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
@@ -88,10 +82,10 @@ def common_words(docs: DataFrame, size: int, share: float) -> DataFrame:
     return counts.withColumn("place", F.row_number().over(best)).where(F.col("place") <= size).select("lang", "word", "place")
 
 
-def language_references(docs: DataFrame, size: int = 64, share: float = 0.002) -> dict:
+def language_references(docs: DataFrame, size: int = 64) -> dict:
     """For each language its common words, and both histograms summed over all its documents."""
     common: dict = {}
-    for lang, word, _ in sorted(common_words(docs, size, share).collect(), key=lambda r: r[2]):
+    for lang, word, _ in sorted(common_words(docs, size).collect(), key=lambda r: r[2]):
         words = common.setdefault(lang, {})
         words[bytes(word)] = len(words)
 
