@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentistream.llm import language_model, mixing, near_copies, packing, page_text, quality_model, quality_rules, substring_dedup, surrogates, vector_search
+from sentistream.llm import decontamination, language_model, mixing, near_copies, packing, page_text, quality_model, quality_rules, substring_dedup, surrogates, vector_search
 
 #: From this score on, a document counts as good.
 GOOD_FROM = 0.3
@@ -89,3 +89,12 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Component of each document under links between texts that share nine tenths of their three-word shingles."""
     return near_copies.near_copy_components(table(spark, folder, "documents"), words=3, percent=90)
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that lie in a ten-word passage of a benchmark item, and a digest of these items."""
+    found = decontamination.find_benchmark(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0), lambda total, at: at - total).cast("long")
+    items = F.array_join(F.array_sort("items"), ",")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(items.cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
