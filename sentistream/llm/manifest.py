@@ -8,6 +8,8 @@ give the node's digest; all but a child's own one give that child's siblings.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,37 +77,56 @@ def with_paths(levels: list[DataFrame], above: DataFrame, fanout: int) -> DataFr
     ``above`` holds the path from each tree's root on and goes down unchanged with all its columns.
     """
     extra = [c for c in above.columns if c not in ("tree", "path")]
+    slot = (F.col("at") % fanout).cast("int")
+    own = F.struct(F.concat_ws("", F.slice("family", 1, slot)).alias("left"), F.concat_ws("", F.slice("family", slot + 2, fanout)).alias("right"))
     upper = None
     for level in reversed(levels):
         known = level.where("n = 1").join(above, "tree")
         if upper is not None:
-            hashed = [F.struct(F.concat_ws("", *slots(fanout)[:i]).alias("left"), F.concat_ws("", *slots(fanout)[i + 1 :]).alias("right")) for i in range(fanout)]
-            families = upper.select("tree", F.col("at").alias("parent"), F.array(*hashed).alias("siblings"), F.col("path").alias("rest"), *extra)
+            # a family's digests travel once, not once for each child
+            families = upper.select("tree", F.col("at").alias("parent"), F.array(*slots(fanout)).alias("family"), F.col("path").alias("rest"), *extra)
             children = level.where("n > 1").withColumn("parent", F.floor(F.col("at") / fanout)).join(families, ["tree", "parent"])
-            own = F.get("siblings", (F.col("at") % fanout).cast("int"))
-            known = known.unionByName(children.withColumn("path", F.concat(F.array(own), "rest")).drop("parent", "siblings", "rest"))
+            known = known.unionByName(children.withColumn("path", F.concat(F.array(own), "rest")).drop("parent", "family", "rest"))
         upper = known
     return upper
 
 
-def build_manifest(docs: DataFrame, fanout: int = FANOUT) -> DataFrame:
-    """Digests and proof of every document: doc_id, leaf, subroot, root, path.
+class Manifest(NamedTuple):
+    """Trees of a dataset: ``leaves`` (doc_id, digest and place), the levels over them, and each source's path to the root."""
+
+    leaves: DataFrame
+    levels: list[DataFrame]
+    above: DataFrame
+    fanout: int
+
+
+def build_manifest(docs: DataFrame, fanout: int = FANOUT) -> Manifest:
+    """Build the trees over all documents.
 
     A source's documents are leaves in the order of ``doc_id``, null first and
     equal ids by digest; repeated rows are leaves of their own. Null is a source
-    like any other and comes first. ``subroot`` is the root of the source's
-    tree, ``root`` that of the tree over all sources. An empty table has no
-    digests. Columns other than ``FIELDS`` are ignored.
+    like any other and comes first. Columns other than ``FIELDS`` are ignored.
     """
     # a prefix tells a null source from an empty one and keeps the order of bytes
     tree = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    leaves = materialize(docs.select("doc_id", tree.alias("tree"), leaf_digest().alias("digest")), "leaves")
-    levels = grow(numbered(leaves, "doc_id", "digest"), fanout)
+    digests = materialize(docs.select("doc_id", tree.alias("tree"), leaf_digest().alias("digest")), "leaves")
+    leaves = materialize(numbered(digests, "doc_id", "digest"), "leaves")
+    levels = grow(leaves, fanout)
     sources = materialize(roots(levels).select(F.lit("").alias("tree"), F.col("tree").alias("source_tree"), "digest"), "subroots")
     top = grow(numbered(sources, "source_tree"), fanout)
     whole = roots(top).select("tree", F.col("digest").alias("root"), F.array().cast(PATH).alias("path"))
     above = with_paths(top, whole, fanout).select(F.col("source_tree").alias("tree"), F.col("digest").alias("subroot"), "root", "path")
-    return with_paths(levels, above, fanout).select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", "path")
+    return Manifest(leaves, levels[1:], materialize(above, "subroots"), fanout)
+
+
+def proofs(manifest: Manifest) -> DataFrame:
+    """One row per document: doc_id, leaf, subroot, root, path.
+
+    ``subroot`` is the root of the source's tree, ``root`` that of the tree over
+    all sources. A manifest of an empty table has no rows.
+    """
+    paths = with_paths([manifest.leaves, *manifest.levels], manifest.above, manifest.fanout)
+    return paths.withColumnRenamed("digest", "leaf").drop("tree", "at", "n")
 
 
 def fold(leaf: Column, path: Column) -> Column:
@@ -118,8 +139,8 @@ def proof_digest(path: Column) -> Column:
     return F.sha2(F.array_join(F.transform(path, lambda step: F.concat(step["left"], step["right"])), ""), 256)
 
 
-def verify(manifest: DataFrame, docs: DataFrame) -> DataFrame:
-    """Check a copy of the documents against the manifest: its columns, folded_root and verified.
+def verify(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Check a copy of the documents against the manifest: the columns of ``proofs``, folded_root and verified.
 
     Every entry is folded from the digest that the copy's row of the same
     ``doc_id`` has now. Where an id repeats, a row with the entry's own digest
@@ -128,7 +149,9 @@ def verify(manifest: DataFrame, docs: DataFrame) -> DataFrame:
     """
     now = materialize(docs.select(F.col("doc_id").alias("id"), leaf_digest().alias("now")).distinct(), "leaves")
     same_id = F.col("doc_id").eqNullSafe(F.col("id"))
-    entries = manifest.join(now.groupBy("id").agg(F.min("now").alias("least")), same_id, "left").drop("id")
-    entries = entries.join(now, same_id & (F.col("leaf") == F.col("now")), "left").drop("id")
-    folded = fold(F.coalesce("now", "least"), F.col("path"))
-    return entries.withColumn("folded_root", folded).withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))).drop("now", "least")
+    leaves = manifest.leaves.join(now.groupBy("id").agg(F.min("now").alias("least")), same_id, "left").drop("id")
+    leaves = leaves.join(now, same_id & (F.col("digest") == F.col("now")), "left").drop("id")
+    # digests are joined before the paths, which are long
+    found = proofs(manifest._replace(leaves=leaves.withColumn("now", F.coalesce("now", "least")).drop("least")))
+    folded = found.withColumn("folded_root", fold(F.col("now"), F.col("path"))).drop("now")
+    return folded.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))

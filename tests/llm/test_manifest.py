@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sentistream.llm import manifest
 
@@ -52,7 +53,7 @@ def test_proofs_match_a_plain_tree(spark, fanout):
     root, tops = folded(subroots, fanout)
     wanted = sorted((i, d, subroot, root, sha(*p, *top)) for entries, subroot, top in zip(expected, subroots, tops, strict=True) for i, d, p in entries)
     built = manifest.build_manifest(spark.createDataFrame(rows, SCHEMA).repartition(5), fanout)
-    got = built.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(built["path"]).alias("proof")).collect()
+    got = manifest.proofs(built).select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path"))).collect()
     assert sorted((-1 if r[0] is None else r[0], *r[1:]) for r in got) == wanted
     assert all(r.verified and r.folded_root == root for r in manifest.verify(built, spark.createDataFrame(rows, SCHEMA)).collect())
 
@@ -67,7 +68,7 @@ def test_changed_and_missing_rows_fail(spark):
 
 
 def test_empty_table_and_single_row(spark):
-    assert manifest.build_manifest(spark.createDataFrame([], SCHEMA)).count() == 0
+    assert manifest.proofs(manifest.build_manifest(spark.createDataFrame([], SCHEMA))).count() == 0
     row = (1, None, None, None, "x", "", "")
-    built = manifest.build_manifest(spark.createDataFrame([row], SCHEMA)).collect()
+    built = manifest.proofs(manifest.build_manifest(spark.createDataFrame([row], SCHEMA))).collect()
     assert [(r.leaf, r.subroot, r.root, r.path) for r in built] == [(leaf(row),) * 3 + ([],)]
