@@ -32,6 +32,12 @@ def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
     return payload.payload_rejects(inp.lines, inp.n_lines)
 
 
+def recover_truncated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Records of batches that only arrived cut off, as far as their lines go."""
+    inp = Inputs(spark, root)
+    return payload.recovered_records(inp.lines, inp.tables.producer_runs, inp.n_lines, inp.n_runs)
+
+
 def batch_size_check(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     sizes = broadcast_if_bounded(inp.tables.producer_runs.select("run_id", "batch_size"), inp.n_runs)

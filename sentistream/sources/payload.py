@@ -2,36 +2,30 @@
 
 A good line is a JSON object whose members are objects, keyed by decimal row
 positions: ``{"0": {"feature0": 4, "feature1": "text"}, ...}``. ``feature0`` is
-the label and ``feature1`` the text. Lines are parsed once into Spark's VARIANT
-type (``try_parse_json``), which rejects invalid JSON and repeated keys and
-keeps the raw type of each value, so a quoted ``"4"`` stays distinguishable
-from the number ``4``.
+the label and ``feature1`` the text. ``json_lines`` decodes a line; here its
+entries become rows.
 
 Replays (the same run and seq arriving again) are resolved on thin line
-metadata only; the winners are joined back before the payload is exploded, so
-the heavy ``value`` column is never shuffled.
+metadata, and only lines that have copies are decoded for it; the heavy
+``value`` column is never shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sentistream.operators.sizing import broadcast_if_bounded
+from sentistream.sources.json_lines import Entry, close_cut_line, decode
 
-LABEL_KEY = "feature0"
-TEXT_KEY = "feature1"
 VALID_LABELS = (0, 4)
-
-MEMBERS = "try_variant_get(v, '$', 'map<string,variant>')"
-
-
-def _members_ok() -> Column:
-    """Every member is an object and every member name is a decimal integer."""
-    return F.expr(
-        f"forall(map_entries({MEMBERS}), e -> e.key rlike '^[0-9]+\\\\z' "
-        "and coalesce(schema_of_variant(e.value) like 'OBJECT<%', false))"
-    )
+DECODED = "ok boolean, n_entries int, entries array<struct<row_key:string,label_raw:string,text:string>>"
+#: Characters of lines whose entries are handed back to Spark together.
+MOST_CHARS = 4 << 20
 
 
 def spread(lines: DataFrame) -> DataFrame:
@@ -47,19 +41,47 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``v`` (parsed VARIANT), ``ok`` and ``n_entries`` to each line."""
-    # The parser stops after the first value, so the line is wrapped in an object that ends in a member only this line can name.
-    whole = F.expr("try_parse_json(concat('{\"line\":', value, ',\"', md5(value), '\":1}'))")
-    ended = F.expr("try_variant_get(whole, concat('$.', md5(value)), 'int') = 1")
-    line = F.expr("try_variant_get(whole, '$.line', 'variant')")
-    parsed = lines.withColumn("whole", whole).withColumn("v", F.when(ended, line)).drop("whole")
-    members = F.expr(MEMBERS)
-    ok = members.isNotNull() & F.coalesce(_members_ok(), F.lit(False))
-    return (
-        parsed.withColumn("ok", ok)
-        .withColumn("n_entries", F.when(F.col("ok"), F.size(members)).cast("int"))
-    )
+def _entry_lists(decoded: list[list[Entry] | None]) -> pa.Array:
+    starts, flat = [0], []
+    for entries in decoded:
+        flat += entries or ()
+        starts.append(len(flat))
+    columns = zip(*flat, strict=True) if flat else ((), (), ())
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.StructArray.from_arrays([pa.array(c, pa.string()) for c in columns], list(Entry._fields)))
+
+
+def parse_lines(lines: DataFrame, cut: bool = False) -> DataFrame:
+    """The columns of each line but ``value``, with ``ok``, ``n_entries`` and its ``entries``.
+
+    With ``cut``, a line that was cut off stands for its complete members, and
+    all other lines are left out.
+    """
+    keep = [f for f in lines.schema.fields if f.name != "value"]
+    schema = T.StructType([*keep, *T.StructType.fromDDL(DECODED).fields])
+
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+        start = size = 0
+        values: list[str | None] = []
+        for i, value in enumerate(batch["value"]):
+            values.append(value.as_py())
+            size += len(values[-1] or "")
+            if size >= MOST_CHARS or i == batch.num_rows - 1:
+                yield batch.slice(start, len(values)), values
+                start, size, values = i + 1, 0, []
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, values in parts(batch):
+                if cut:
+                    values = [close_cut_line(v) for v in values]
+                    part, values = part.filter(pa.array([v is not None for v in values])), [v for v in values if v is not None]
+                decoded = [decode(v) for v in values]
+                sizes = [None if d is None else len(d) for d in decoded]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part[f.name] for f in keep), pa.array([d is not None for d in decoded], pa.bool_()), pa.array(sizes, pa.int32()), _entry_lists(decoded)],
+                    names=schema.names)
+
+    return lines.select(*(f.name for f in keep), "value").mapInArrow(read, schema)
 
 
 def decode_payload_lines(lines: DataFrame) -> DataFrame:
@@ -68,19 +90,8 @@ def decode_payload_lines(lines: DataFrame) -> DataFrame:
 
 
 def explode_entries(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per member of each ok line: row_key, label_raw, text."""
-    entries = parsed.where("ok").select(
-        *keep, F.explode(F.expr(MEMBERS)).alias("row_key", "m")
-    )
-    label = F.expr(f"to_json(try_variant_get(m, '$.{LABEL_KEY}', 'variant'))")
-    text_type = F.expr(f"schema_of_variant(try_variant_get(m, '$.{TEXT_KEY}', 'variant'))")
-    text = F.expr(f"try_variant_get(m, '$.{TEXT_KEY}', 'string')")
-    return entries.select(
-        *keep,
-        "row_key",
-        label.alias("label_raw"),
-        F.when(text_type == "STRING", text).alias("text"),
-    )
+    """One row per entry of each ok line: row_key, label_raw, text."""
+    return parsed.where("ok").select(*keep, F.inline("entries"))
 
 
 def unnest_payload_entries(lines: DataFrame) -> DataFrame:
@@ -128,32 +139,49 @@ def line_status(lines: DataFrame) -> DataFrame:
     )
 
 
+def replays(lines: DataFrame, n_lines_bound: int) -> DataFrame:
+    """``line_id`` of well-formed lines that repeat an earlier one. Only lines with copies are decoded."""
+    copies = lines.where("seq is not null").groupBy("run_id", "seq").agg(F.count("*").alias("n")).where("n > 1")
+    copies = broadcast_if_bounded(copies, n_lines_bound)
+    return line_status(lines.join(copies, ["run_id", "seq"], "left_semi")).where("ok and not counted").select("line_id")
+
+
 def counted_entries(lines: DataFrame, n_lines_bound: int) -> DataFrame:
     """Entries of counted lines only, keyed by run_id, seq and row_key."""
-    counted = broadcast_if_bounded(
-        line_status(lines).where("counted").select("line_id"), n_lines_bound
-    )
-    parsed = parse_lines(lines.join(counted, "line_id", "left_semi"))
-    return explode_entries(parsed, "line_id", "run_id", "seq")
+    repeated = broadcast_if_bounded(replays(lines, n_lines_bound), n_lines_bound)
+    once = lines.where("seq is not null").join(repeated, "line_id", "left_anti")
+    return explode_entries(parse_lines(once), "line_id", "run_id", "seq")
+
+
+def entry_records(entries: DataFrame, runs: DataFrame, n_runs_bound: int) -> DataFrame:
+    """Typed records of those entries that can become one: run_id, batch_id, row_id, mode, label, text."""
+    modes = broadcast_if_bounded(runs.select("run_id", "mode"), n_runs_bound)
+    good = entries.withColumn("label", parse_label(F.col("label_raw"))).where(entry_reason().isNull())
+    return good.join(modes, "run_id", "left").select("run_id", F.col("seq").alias("batch_id"), row_id().alias("row_id"), "mode", "label", "text")
 
 
 def payload_records(lines: DataFrame, runs: DataFrame, n_lines_bound: int, n_runs_bound: int) -> DataFrame:
     """Typed, replay-free records: run_id, batch_id, row_id, mode, label, text."""
-    entries = counted_entries(lines, n_lines_bound)
-    modes = broadcast_if_bounded(runs.select("run_id", "mode"), n_runs_bound)
-    return (
-        entries.withColumn("label", parse_label(F.col("label_raw")))
-        .where(F.col("label").isin(*VALID_LABELS) & row_id().isNotNull())
-        .join(modes, "run_id", "left")
-        .select(
-            "run_id",
-            F.col("seq").alias("batch_id"),
-            row_id().alias("row_id"),
-            "mode",
-            "label",
-            "text",
-        )
-    )
+    return entry_records(counted_entries(lines, n_lines_bound), runs, n_runs_bound)
+
+
+def recovered_records(lines: DataFrame, runs: DataFrame, n_lines_bound: int, n_runs_bound: int) -> DataFrame:
+    """Records of batches whose lines were all cut off, from the members that had ended before the cut.
+
+    A batch with a well-formed line needs no recovery. Of several lines that
+    were cut off, the longest counts, then the earliest received, then the
+    smallest ``line_id``; if it isn't well formed up to the cut, the batch gives
+    nothing.
+    """
+    sized = lines.where("seq is not null").withColumn("size", F.char_length("value"))
+    bad = parse_lines(sized).select("line_id", "run_id", "seq", "ok")
+    whole = bad.where("ok").select("run_id", "seq").distinct()
+    lost = broadcast_if_bounded(bad.where("not ok").join(whole, ["run_id", "seq"], "left_anti").select("line_id"), n_lines_bound)
+    # what is left are bad lines, few and mostly cut off
+    cut = parse_lines(sized.join(lost, "line_id", "left_semi"), cut=True)
+    longest = Window.partitionBy("run_id", "seq").orderBy(F.col("size").desc(), "received_at", "line_id")
+    best = cut.withColumn("place", F.row_number().over(longest)).where("place = 1")
+    return entry_records(explode_entries(best, "run_id", "seq"), runs, n_runs_bound)
 
 
 def payload_rejects(lines: DataFrame, n_lines_bound: int) -> DataFrame:

@@ -18,13 +18,9 @@ from sentistream.sources import payload
 def line_label_counts(lines: DataFrame) -> DataFrame:
     """Per usable line: run_id, seq, received_at, line_id and its counts of labels 0 and 4."""
     parsed = payload.parse_lines(lines).where(F.col("ok") & F.col("seq").isNotNull())
-    members = F.map_values(F.expr(payload.MEMBERS))
 
     def count(label: int):
-        def add(acc, m):
-            raw = F.to_json(F.try_variant_get(m, f"$.{payload.LABEL_KEY}", "variant"))
-            return acc + F.when(payload.parse_label(raw) == label, 1).otherwise(0)
-        return F.aggregate(members, F.lit(0).cast("bigint"), add)
+        return F.size(F.filter("entries", lambda e: payload.parse_label(e["label_raw"]) == label)).cast("bigint")
 
     return parsed.select("run_id", "seq", "received_at", "line_id", count(0).alias("n0"), count(4).alias("n4"))
 
