@@ -19,6 +19,7 @@ from sentistream.session import new_work_dir
 from sentistream.streaming import counts as running
 from sentistream.streaming import jobs
 from sentistream.streaming.ingest import StreamIngest
+from sentistream.streaming.live import LiveEvaluation
 from sentistream.streaming.models import ModelStore
 from sentistream.streaming.source import line_stream, run_until_caught_up
 
@@ -39,8 +40,12 @@ class StreamJob:
         return StreamIngest(self.spark, f"{self.work}/ingest", self.inp.tables.producer_runs, self.inp.n_runs, handler)
 
     def run(self, sink) -> None:
+        """Catch up with the stream. Batches are dispatched once all lines are in, so that they run in order."""
         stream = line_stream(self.spark, self.root, self.file_glob, self.max_files)
-        run_until_caught_up(stream, sink, f"{self.work}/checkpoint")
+        ingests = isinstance(sink, StreamIngest)
+        run_until_caught_up(stream, sink.ingest if ingests else sink, f"{self.work}/checkpoint")
+        if ingests:
+            sink.dispatch()
 
 
 def ingest_payload_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -87,6 +92,33 @@ def save_model_versions(spark: SparkSession, root: str) -> DataFrame:
     return ModelStore(spark, f"{job.work}/model").catalogue()
 
 
+class Stopped(RuntimeError):
+    """Training was stopped on purpose."""
+
+
+def resume_multinomial_after_stop(spark: SparkSession, root: str, stop_after: int = 3) -> DataFrame:
+    """The model of a training that stops after some batches and is started again on the same folders."""
+    work = new_work_dir(spark, "resume")
+    job = StreamJob(spark, root, "resume", work)
+    trainer = jobs.NaiveBayesTrainer(spark, f"{work}/model", job.inp.lexicon, "multinomial")
+    left = iter(range(stop_after))
+
+    class StopsPartWay:
+        prepare = trainer.prepare
+
+        def __call__(self, *batch) -> None:
+            if next(left, None) is None:
+                raise Stopped
+            trainer(*batch)
+
+    try:
+        job.run(job.ingest(StopsPartWay()))
+    except Stopped:
+        pass
+    train_multinomial(spark, root, work)
+    return ModelStore(spark, f"{work}/model").load("multinomial")[0]
+
+
 def load_latest_model(spark: SparkSession, root: str) -> DataFrame:
     job = train_multinomial(spark, root)
     return ModelStore(spark, f"{job.work}/model").load("multinomial")[0]
@@ -232,6 +264,18 @@ def evaluate_kmeans_test_stream(spark: SparkSession, root: str) -> DataFrame:
                     F.greatest("accuracy", 1 - F.col("accuracy")).alias("accuracy_aligned"), "precision", "recall", "tp", "fn", "fp", "tn")
 
 
+def live_evaluation(spark: SparkSession, root: str, work: str | None = None, **kw) -> tuple[StreamJob, LiveEvaluation]:
+    job = StreamJob(spark, root, "live-evaluation", work, **kw)
+    return job, LiveEvaluation(spark, f"{job.work}/live", job.inp.tables.producer_runs, job.inp.lexicon, job.inp.n_runs)
+
+
+def evaluate_live_model_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per test batch: how the multinomial model does that training had reached when the batch arrived."""
+    job, sink = live_evaluation(spark, root)
+    job.run(sink)
+    return sink.metrics()
+
+
 def stream_predictions_sink(spark: SparkSession, root: str) -> DataFrame:
     job = _evaluate(spark, root, "multinomial", jobs.PredictionSink)
     return spark.read.parquet(f"{job.work}/out/predictions").select(

@@ -1,16 +1,19 @@
 """Exactly-once ingest of producer lines and in-order dispatch of logical batches.
 
-``StreamIngest`` is a ``foreachBatch`` function. For each micro-batch (epoch) it
-
-1. decides which lines count: seq known, payload well formed, the earliest
-   copy of its (run_id, seq) in this epoch, and no copy counted in an earlier
-   epoch (a replay arriving after its original is never added twice);
-2. writes the counted lines' metadata, their records and the rejects under
-   folders keyed by the epoch, overwriting only that epoch, so a replayed
-   epoch after a failure rewrites the same output;
-3. hands every logical batch not yet dispatched to the per-batch handler, in
-   order of run_id then batch_id, and records it as dispatched only after the
-   handler has finished, so a restart resumes with the first unfinished batch.
+``StreamIngest.ingest`` is a ``foreachBatch`` function. For each micro-batch
+(epoch) it decides which lines count for now (seq known, payload well formed, no
+earlier received copy of the same run_id and seq known) and writes their
+metadata, their records and the rejects under folders keyed by the epoch. A
+replayed epoch rewrites the same folders. When an earlier received copy is read
+later, it takes the place of the one that counted until then: tables are read
+through the list of lines that count.
+
+``dispatch`` hands every logical batch not yet dispatched to the per-batch
+handler, in order of run_id then batch_id, and records it only after the handler
+has finished, so a restart resumes with the first unfinished batch. A stream
+that catches up and stops ingests everything first, so that batches run in
+order however their lines were spread over epochs. A stream that keeps running
+calls the object itself, which dispatches after each epoch what has come so far.
 
 Stream progress (which files were read) lives in the query's checkpoint;
 everything else lives under ``store``.
@@ -20,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentistream.operators.sizing import broadcast_if_bounded
@@ -36,13 +39,12 @@ DISPATCHED_SCHEMA = "run_id bigint, batch_id bigint, mode string, n_rows bigint"
 
 class StreamIngest:
     def __init__(self, spark: SparkSession, store: str, runs: DataFrame, n_runs_bound: int,
-                 handler: BatchHandler | None = None, line_bound: int = 1 << 21):
+                 handler: BatchHandler | None = None):
         self.spark = spark
         self.store = store.rstrip("/")
         self.runs = runs.select("run_id", "mode")
         self.n_runs_bound = n_runs_bound
         self.handler = handler
-        self.line_bound = line_bound
 
     # --- tables ------------------------------------------------------------
     @property
@@ -57,44 +59,59 @@ class StreamIngest:
     def dispatched_path(self) -> str:
         return f"{self.store}/dispatched"
 
-    def counted_lines(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.store}/lines", LINES_SCHEMA)
+    def lines(self, before: int | None = None) -> DataFrame:
+        """Lines that counted when they were read, and whether they still do: one row per copy of a logical batch."""
+        known = read_or_empty(self.spark, f"{self.store}/lines", LINES_SCHEMA)
+        copies = Window.partitionBy("run_id", "seq").orderBy("received_at", "line_id")
+        known = known if before is None else known.where(F.col("epoch") < before)
+        return known.withColumn("counts", F.row_number().over(copies) == 1)
+
+    def counted_lines(self, before: int | None = None) -> DataFrame:
+        return self.lines(before).where("counts").drop("counts")
+
+    def _replaced(self) -> DataFrame:
+        """Lines that an earlier received copy has replaced; seldom any."""
+        replaced = materialize(self.lines().where("not counts").select("line_id", "run_id", "seq"), "replaced")
+        return broadcast_if_bounded(replaced, replaced.count())
 
     def records(self) -> DataFrame:
         df = read_or_none(self.spark, self.records_path)
         if df is None:
             return self.spark.createDataFrame([], "run_id bigint, batch_id bigint, row_id bigint, mode string, label int, text string")
-        return df.drop("epoch")
+        return df.join(self._replaced().select("line_id"), "line_id", "left_anti").drop("line_id", "epoch")
 
     def rejects(self) -> DataFrame:
         df = read_or_none(self.spark, self.rejects_path)
         if df is None:
             return self.spark.createDataFrame([], "line_id bigint, run_id bigint, seq bigint, row_key string, reason string")
-        return df.drop("epoch")
+        replaced = self._replaced()
+        late = replaced.select("*", F.lit(None).cast("string").alias("row_key"), F.lit("replay").alias("reason"))
+        return df.drop("epoch").join(replaced.select("line_id"), "line_id", "left_anti").unionByName(late)
 
     def dispatched(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.dispatched_path}/*", DISPATCHED_SCHEMA)
 
     # --- one micro-batch -----------------------------------------------------
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
+        self.ingest(lines, epoch_id)
+        self.dispatch()
+
+    def ingest(self, lines: DataFrame, epoch_id: int) -> None:
         lines = payload.spread(lines).persist()
         try:
             self._ingest(lines, epoch_id)
         finally:
             lines.unpersist()
-        if self.handler is not None:
-            self.dispatch(epoch_id)
 
     def _ingest(self, lines: DataFrame, epoch_id: int) -> None:
-        earlier = self.counted_lines().where(F.col("epoch") < epoch_id).select("run_id", "seq").distinct()
+        copy = F.struct("received_at", "line_id")
+        earlier = self.counted_lines(epoch_id).select("run_id", "seq", copy.alias("known"))
         status = payload.line_status(lines)
-        fresh = status.where("counted").join(earlier, ["run_id", "seq"], "left_anti")
-        write_part(
-            fresh.select("line_id", "run_id", "seq", "received_at"),
-            f"{self.store}/lines/epoch={epoch_id}",
-        )
-        counted = self.counted_lines().where(F.col("epoch") == epoch_id).select("line_id")
-        counted = broadcast_if_bounded(counted, self.line_bound)
+        fresh = status.where("counted").join(earlier, ["run_id", "seq"], "left").where(F.col("known").isNull() | (copy < F.col("known")))
+        path = f"{self.store}/lines/epoch={epoch_id}"
+        write_part(fresh.select("line_id", "run_id", "seq", "received_at"), path)
+        counted = self.spark.read.parquet(path).select("line_id")
+        counted = broadcast_if_bounded(counted, counted.count())
 
         parsed = payload.parse_lines(lines.join(counted, "line_id", "left_semi"))
         entries = payload.explode_entries(parsed, "line_id", "run_id", "seq").withColumn(
@@ -102,7 +119,7 @@ class StreamIngest:
         ).persist()
         modes = broadcast_if_bounded(self.runs, self.n_runs_bound)
         records = entries.where(payload.entry_reason().isNull()).join(modes, "run_id", "left").select(
-            "run_id", F.col("seq").alias("batch_id"), payload.row_id().alias("row_id"),
+            "line_id", "run_id", F.col("seq").alias("batch_id"), payload.row_id().alias("row_id"),
             "mode", "label", "text",
         )
         write_part(records, f"{self.records_path}/epoch={epoch_id}")
@@ -122,12 +139,11 @@ class StreamIngest:
         One entry per logical batch: this is batch metadata, never records.
         """
         done = self.dispatched().select("run_id", F.col("batch_id").alias("seq"))
-        todo = self.counted_lines().groupBy("run_id", "seq").agg(F.min("epoch").alias("epoch"))
-        todo = todo.join(done, ["run_id", "seq"], "left_anti")
+        todo = self.counted_lines().join(done, ["run_id", "seq"], "left_anti")
         todo = todo.join(broadcast_if_bounded(self.runs, self.n_runs_bound), "run_id", "left")
         return [(r.run_id, r.seq, r.mode, r.epoch) for r in todo.orderBy("run_id", "seq").collect()]
 
-    def dispatch(self, epoch_id: int = 0) -> None:
+    def dispatch(self) -> None:
         """Run the handler on every pending batch in order, and record each as dispatched when it is done.
 
         Records are read from the epoch folder that holds the batch, so a batch
@@ -137,44 +153,55 @@ class StreamIngest:
         batches; each batch then only filters the prepared table.
         Handlers skip batches whose output already exists, so a dispatch
         replayed after a failure repeats no work. Batches without records are
-        never handed over. A handler with an ``evaluate`` method, for which
+        recorded but never handed over. A handler with an ``evaluate`` method, for which
         batches don't depend on each other, gets an epoch's pending records at once.
+        A batch stays as it was dispatched if an earlier copy of its line is read afterwards.
         """
-        todo = self.pending()
+        todo = self.pending() if self.handler is not None else []
         if not todo:
             return
+        sizes = self._record_empty(todo)
+        todo = [t for t in todo if t[:2] in sizes]
         if hasattr(self.handler, "evaluate"):
             self._dispatch_together(todo)
             return
         epochs: dict[int, DataFrame] = {}
-        sizes: dict[tuple[int, int], int] = {}
         try:
             for run_id, batch_id, mode, epoch in todo:
                 if epoch not in epochs:
-                    recs = self.spark.read.parquet(f"{self.records_path}/epoch={epoch}")
+                    recs = self._epoch_records(epoch)
                     prepare = getattr(self.handler, "prepare", None)
-                    recs = materialize(prepare(recs), "prepared") if prepare else recs.persist()
-                    epochs[epoch] = recs
-                    for r in recs.groupBy("run_id", "batch_id").count().collect():
-                        sizes[(r.run_id, r.batch_id)] = r["count"]
+                    epochs[epoch] = materialize(prepare(recs), "prepared") if prepare else recs.persist()
                 batch = epochs[epoch].where((F.col("run_id") == run_id) & (F.col("batch_id") == batch_id))
-                n_rows = sizes.get((run_id, batch_id), 0)
-                if not n_rows:
-                    continue
+                n_rows = sizes[run_id, batch_id]
                 self.handler(batch, run_id, batch_id, mode, n_rows)
-                write_part(self.spark.createDataFrame([(run_id, batch_id, mode, n_rows)], DISPATCHED_SCHEMA),
-                           f"{self.dispatched_path}/b={run_id}_{batch_id}")
+                self._record([(run_id, batch_id, mode, n_rows)], f"b={run_id}_{batch_id}")
         finally:
             for df in epochs.values():
                 df.unpersist()
 
+    def _epoch_records(self, epoch: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.records_path}/epoch={epoch}").drop("line_id")
+
+    def _record(self, rows: list[tuple[int, int, str, int]], part: str) -> None:
+        write_part(self.spark.createDataFrame(rows, DISPATCHED_SCHEMA), f"{self.dispatched_path}/{part}")
+
+    def _record_empty(self, todo: list[tuple[int, int, str, int]]) -> dict[tuple[int, int], int]:
+        """Record the batches without records, and give the size of all others."""
+        sizes = {}
+        for epoch in sorted({t[3] for t in todo}):
+            here = [t for t in todo if t[3] == epoch]
+            found = {(r.run_id, r.batch_id): r["count"] for r in self._epoch_records(epoch).groupBy("run_id", "batch_id").count().collect()}
+            sizes |= {t[:2]: found[t[:2]] for t in here if t[:2] in found}
+            empty = [(*t[:3], 0) for t in here if t[:2] not in found]
+            if empty:
+                self._record(empty, f"empty={epoch}")
+        return sizes
+
     def _dispatch_together(self, todo: list[tuple[int, int, str, int]]) -> None:
         for epoch in sorted({t[3] for t in todo}):
             batches = self.spark.createDataFrame([t[:2] for t in todo if t[3] == epoch], "run_id bigint, batch_id bigint")
-            recs = self.spark.read.parquet(f"{self.records_path}/epoch={epoch}")
-            recs = recs.join(broadcast_if_bounded(batches, len(todo)), ["run_id", "batch_id"], "left_semi")
-            if recs.isEmpty():  # what is left of this epoch are batches without records
-                continue
+            recs = self._epoch_records(epoch).join(broadcast_if_bounded(batches, len(todo)), ["run_id", "batch_id"], "left_semi")
             self.handler.evaluate(recs)
             sizes = recs.groupBy("run_id", "batch_id", "mode").agg(F.count("*").alias("n_rows"))
             write_part(sizes, f"{self.dispatched_path}/epoch={epoch}")
