@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,9 +77,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(table(spark, folder, "documents"))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The key for surrogates from the session's settings, else a new random one that nobody can turn back."""
+    return spark.conf.get(SURROGATE_KEY, None) or secrets.token_hex(32)
+
+
 def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with surrogates for personal data and secrets; the key comes from the session's settings."""
-    return surrogates.replace_personal_data(table(spark, folder, "documents"), spark.conf.get(SURROGATE_KEY, "unset"))
+    """All documents with surrogates for personal data and secrets."""
+    return surrogates.replace_personal_data(table(spark, folder, "documents"), surrogate_key(spark))
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Equal entities get equal surrogates in every document, whatever their
 punctuation; different entities stay different. Numbers keep their layout and
 pass through a keyed permutation of all numbers of their length, titled names
-keep title, gender and script. Everything is DataFrame expressions.
+keep title, gender, script and case, and bank accounts their country and letters.
+Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -14,20 +15,25 @@ from pyspark.sql import functions as F
 #: What is replaced, as Java patterns; where two begin at one place, the first wins.
 #: Digits after a decimal point are no number of their own. After a digit and a comma, long numbers count as the next
 #: field of a row, but short groups as the rest of an amount such as 1,200.
+#: Numbers of a book, sums in groups of thousands and rows of years are no phone numbers.
+BOOK = r"(?<!ISBN[-0-9: ]{0,24})"
+NO_PHONE = r"(?![1-9][0-9]{0,2}(?:[ .][0-9]{3})+(?![0-9])|(?:1[5-9]|20)[0-9]{2}[ -](?:1[5-9]|20)[0-9]{2}(?![0-9]))"
+WORD = r"(?:\p{Lu}\p{Ll}+|\p{Lu}{2,})"
 PATTERNS = {
+    "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7} ?[A-Z0-9]{1,4}(?![A-Za-z0-9])",
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "key": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|AKIA[0-9A-Z]{16}|gh[a-z]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9_-]{20,}+)(?![A-Za-z0-9])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
-    "number": r"(?<![0-9A-Za-z])(?<![0-9]\.)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z+])(?:(?=[+(])|(?<![0-9][.,]))(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9A-Za-z])"
+    "number": r"(?=[0-9])(?<![0-9A-Za-z])(?<![0-9]\.)" + BOOK + r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9A-Za-z])",
+    "phone": r"(?=[0-9+(])(?<![0-9A-Za-z+])" + BOOK + NO_PHONE + r"(?:(?=[+(])|(?<![0-9][.,-]))(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9A-Za-z]|-[0-9])"
              r"|\+[0-9](?:(?: ?\(|\) ?|[ .-])?[0-9]){7,14}(?![0-9A-Za-z])",
-    "name": r"(?<!\p{L})(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|г-н|г-жа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?(?!\p{L})",
+    "name": r"(?<!\p{L})(?:Mr|Mrs|Ms|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|г-н|г-жа)\.? " + WORD + f"(?: {WORD})?" + r"(?!\p{L})",
 }
 ANY = "|".join(PATTERNS.values())
 #: A text without one of these holds nothing to replace.
 HINT = r"[0-9@]|(?:Mr|Ms|Mrs|Herr|Frau|Monsieur|Madame|Mme|Señora?|г-н|г-жа)\.? \p{Lu}|[A-Fa-f]{32}|sk-|gh[a-z]_"
 FEMALE = r"^(?:Mrs|Ms|Frau|Madame|Mme|Señora|г-жа)"
-GIVEN = {True: ("Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Vera"), False: ("Anton", "David", "Emil", "Jonas", "Leon", "Martin", "Oskar", "Viktor")}
+ACCOUNT = "^[A-Z]{2}[0-9]{2}[A-Z0-9 ]+$"
 CYRILLIC = ("abcdefghijklmnoprstuvz", "абкдефгхийклмнопрстувз")
 
 
@@ -86,7 +92,7 @@ def syllables(digits: Column, first: int, count: int) -> Column:
 def entity(found: Column) -> Column:
     """What a find refers to, whatever its case and punctuation."""
     layout = found.rlike(r"^[0-9+(][0-9 ().+-]*$") & ~found.rlike(r"^[0-9]+(?:\.[0-9]+){3}$")
-    return F.when(layout, F.regexp_replace(found, "[^0-9]", "")).otherwise(F.lower(found))
+    return F.when(layout, F.regexp_replace(found, "[^0-9]", "")).when(found.rlike(ACCOUNT), F.replace(found, F.lit(" "))).otherwise(F.lower(found))
 
 
 def surrogate(found: Column, key: Column) -> Column:
@@ -102,9 +108,10 @@ def surrogate(found: Column, key: Column) -> Column:
               .otherwise(F.concat(F.substring(found, 1, 4), F.substring(hexed, F.lit(5), F.length(found)))))
     words = F.split(found, " ")
     family = F.initcap(syllables(keyed(key, F.lower(F.element_at(words, -1))), 1, 7))
-    pick = (_number(keyed(key, F.lower(F.element_at(words, 2))), 1, 8) % 8).cast("int")
-    given = F.when(found.rlike(FEMALE), F.get(F.array(*map(F.lit, GIVEN[True])), pick)).otherwise(F.get(F.array(*map(F.lit, GIVEN[False])), pick))
+    # long enough that thousands of people of one family stay apart
+    given = F.concat(F.initcap(syllables(keyed(key, F.concat_ws("|", F.lit("given"), F.lower(F.element_at(words, 2)))), 1, 6)), F.when(found.rlike(FEMALE), "na").otherwise("n"))
     name = F.when(F.size(words) > 2, F.concat_ws(" ", given, family)).otherwise(family)
+    name = F.when(F.element_at(words, -1) == F.upper(F.element_at(words, -1)), F.upper(name)).otherwise(name)
     upper = (CYRILLIC[0] + CYRILLIC[0].upper(), CYRILLIC[1] + CYRILLIC[1].upper())
     name = F.when(found.rlike(r"\p{IsCyrillic}"), F.translate(name, *upper)).otherwise(name)
     return (
@@ -112,6 +119,7 @@ def surrogate(found: Column, key: Column) -> Column:
         .when(found.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), address)
         .when(found.rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA.*|gh[a-z]_.*|sk-.*)$"), secret)
         .when(found.rlike("^[0-9+(]"), laid_out(found, number))
+        .when(found.rlike(ACCOUNT), laid_out(found, permuted_digits(digits, key)))
         .otherwise(F.concat(words[0], F.lit(" "), name))
     )
 
@@ -132,6 +140,8 @@ def replace_personal_data(docs: DataFrame, key: str, most_keys: int = 8) -> Data
     later tables that must agree.
     """
     found = docs.select(F.explode(finds(F.col("text"))).alias("found")).groupBy(entity(F.col("found")).alias("entity")).agg(F.min("found").alias("found"))
+    # few and small rows, but each costs many hashes: keep them spread out
+    found = found.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "entity")
     for attempt in range(most_keys):
         secret = F.lit(f"{key}/{attempt}")
         new = found.select("entity", entity(surrogate(F.col("found"), secret)).alias("new"))
