@@ -22,6 +22,7 @@ from sentistream.streaming.ingest import StreamIngest
 from sentistream.streaming.live import LiveEvaluation
 from sentistream.streaming.models import ModelStore
 from sentistream.streaming.source import line_stream, run_until_caught_up
+from sentistream.streaming.versions import VersionStore, VersionTrainer
 
 LINE_FILE = "stream_lines.parquet"
 
@@ -77,19 +78,26 @@ def micro_batch_dispatch(spark: SparkSession, root: str) -> DataFrame:
 
 def train_multinomial(spark: SparkSession, root: str, work: str | None = None, **kw) -> StreamJob:
     job = StreamJob(spark, root, "multinomial", work, **kw)
-    trainer = jobs.NaiveBayesTrainer(spark, f"{job.work}/model", job.inp.lexicon, "multinomial")
-    job.run(job.ingest(trainer))
+    job.run(job.ingest(VersionTrainer(spark, f"{job.work}/model", job.inp.lexicon)))
     return job
 
 
+def _trained_versions(spark: SparkSession, root: str) -> VersionStore:
+    return VersionStore(spark, f"{train_multinomial(spark, root).work}/model")
+
+
 def train_multinomial_stream(spark: SparkSession, root: str) -> DataFrame:
-    job = train_multinomial(spark, root)
-    return ModelStore(spark, f"{job.work}/model").load("multinomial")[0]
+    return _trained_versions(spark, root).load("multinomial")[0]
 
 
 def save_model_versions(spark: SparkSession, root: str) -> DataFrame:
-    job = train_multinomial(spark, root)
-    return ModelStore(spark, f"{job.work}/model").catalogue()
+    return _trained_versions(spark, root).catalogue()
+
+
+def model_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each saved version holds: the new totals of the buckets that its batch touched."""
+    store = _trained_versions(spark, root)
+    return store.changes().join(store.catalogue(), "version").select("version", "run_id", "batch_id", "label", "bucket", "total")
 
 
 class Stopped(RuntimeError):
@@ -100,48 +108,39 @@ def resume_multinomial_after_stop(spark: SparkSession, root: str, stop_after: in
     """The model of a training that stops after some batches and is started again on the same folders."""
     work = new_work_dir(spark, "resume")
     job = StreamJob(spark, root, "resume", work)
-    trainer = jobs.NaiveBayesTrainer(spark, f"{work}/model", job.inp.lexicon, "multinomial")
-    left = iter(range(stop_after))
+    trainer = VersionTrainer(spark, f"{work}/model", job.inp.lexicon, batches_at_once=stop_after)
+    left = iter((True,))
 
     class StopsPartWay:
-        prepare = trainer.prepare
+        batches_at_once = stop_after
 
-        def __call__(self, *batch) -> None:
-            if next(left, None) is None:
+        def learn(self, *group) -> None:
+            if not next(left, False):
                 raise Stopped
-            trainer(*batch)
+            trainer.learn(*group)
 
     try:
         job.run(job.ingest(StopsPartWay()))
     except Stopped:
         pass
     train_multinomial(spark, root, work)
-    return ModelStore(spark, f"{work}/model").load("multinomial")[0]
+    return VersionStore(spark, f"{work}/model").load("multinomial")[0]
 
 
 def load_latest_model(spark: SparkSession, root: str) -> DataFrame:
-    job = train_multinomial(spark, root)
-    return ModelStore(spark, f"{job.work}/model").load("multinomial")[0]
+    return _trained_versions(spark, root).load("multinomial")[0]
 
 
 def model_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Per saved version and class: records merged and unit-scaled mass."""
-    job = train_multinomial(spark, root)
-    store = ModelStore(spark, f"{job.work}/model")
-    cat = store.catalogue()
-    rows = spark.read.parquet(f"{job.work}/model/versions/*/rows").withColumn(
-        "version", F.regexp_extract(F.input_file_name(), r"/v=([0-9]+)/", 1).cast("bigint")
-    )
-    per_class = rows.groupBy("version", "label").agg(
-        F.sum(F.when(F.col("bucket") == -1, F.col("total"))).cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("bucket") >= 0, F.col("total"))), F.lit(0.0)).alias("mass"),
-    )
-    grid = cat.select("version", "run_id", "batch_id", F.explode(F.array(F.lit(0), F.lit(4))).alias("label"))
-    return grid.join(per_class, ["version", "label"], "left").select(
-        "version", "run_id", "batch_id", "label",
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce("mass", F.lit(0.0)).alias("mass"),
-    )
+    store = _trained_versions(spark, root)
+    added = store.changes().groupBy("version", "label").agg(
+        F.sum(F.when(F.col("bucket") == -1, F.col("added"))).alias("n_rows"), F.sum(F.when(F.col("bucket") >= 0, F.col("added"))).alias("mass"))
+    grid = store.catalogue().select("version", "run_id", "batch_id", F.explode(F.array(F.lit(0), F.lit(4))).alias("label"))
+    so_far = Window.partitionBy("label").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda name: F.coalesce(F.sum(name).over(so_far), F.lit(0.0))
+    return grid.join(added, ["version", "label"], "left").select(
+        "version", "run_id", "batch_id", "label", F.round(total("n_rows")).cast("bigint").alias("n_rows"), total("mass").alias("mass"))
 
 
 def _train_logistic(spark: SparkSession, root: str) -> StreamJob:

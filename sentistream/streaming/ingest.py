@@ -74,10 +74,12 @@ class StreamIngest:
         replaced = materialize(self.lines().where("not counts").select("line_id", "run_id", "seq"), "replaced")
         return broadcast_if_bounded(replaced, replaced.count())
 
-    def records(self) -> DataFrame:
+    def records(self, epochs: set[int] | None = None) -> DataFrame:
+        """Records of the lines that count, of some epochs or all."""
         df = read_or_none(self.spark, self.records_path)
         if df is None:
             return self.spark.createDataFrame([], "run_id bigint, batch_id bigint, row_id bigint, mode string, label int, text string")
+        df = df if epochs is None else df.where(F.col("epoch").isin(*epochs))
         return df.join(self._replaced().select("line_id"), "line_id", "left_anti").drop("line_id", "epoch")
 
     def rejects(self) -> DataFrame:
@@ -155,6 +157,7 @@ class StreamIngest:
         replayed after a failure repeats no work. Batches without records are
         recorded but never handed over. A handler with an ``evaluate`` method, for which
         batches don't depend on each other, gets an epoch's pending records at once.
+        One with a ``learn`` method gets the records of ``batches_at_once`` batches and their order.
         A batch stays as it was dispatched if an earlier copy of its line is read afterwards.
         """
         todo = self.pending() if self.handler is not None else []
@@ -165,6 +168,13 @@ class StreamIngest:
         if hasattr(self.handler, "evaluate"):
             self._dispatch_together(todo)
             return
+        if hasattr(self.handler, "learn"):
+            for i in range(0, len(todo), self.handler.batches_at_once):
+                group = todo[i : i + self.handler.batches_at_once]
+                batches = [(*t[:3], sizes[t[:2]]) for t in group]
+                self.handler.learn(self.records({t[3] for t in group}), batches)
+                self._record(batches, f"to={group[-1][0]}_{group[-1][1]}")
+            return
         epochs: dict[int, DataFrame] = {}
         try:
             for run_id, batch_id, mode, epoch in todo:

@@ -9,7 +9,8 @@ import pytest
 from sentistream.plans import models, streams
 from sentistream.plans.inputs import Inputs
 from sentistream.streaming import jobs
-from sentistream.streaming.models import ModelNotFound, ModelStore, WrongModelKind
+from sentistream.streaming.models import ModelNotFound, ModelStore, VersionExists, WrongModelKind
+from sentistream.streaming.versions import VersionStore
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,7 @@ def test_ingest_stream_equals_static_records(spark, data_dir, split_dir):
 
 def test_multinomial_stream_equals_fit_and_resumes(spark, data_dir, split_dir):
     job = streams.train_multinomial(spark, split_dir, file_glob="stream_lines_*.parquet", max_files_per_trigger=1)
-    store = ModelStore(spark, f"{job.work}/model")
+    store = VersionStore(spark, f"{job.work}/model")
     streamed = _model(store.load("multinomial")[0])
     static = _model(models.multinomial_nb_fit(spark, f"{data_dir}/sf0.001"))
     assert streamed == static
@@ -80,3 +81,45 @@ def test_kmeans_stream_equals_static_batches(spark, data_dir, split_dir):
         return sorted((r.run_id, r.batch_id, r.n_rows, round(r.accuracy_raw, 9)) for r in df.collect())
 
     assert rows(streamed) == rows(static)
+
+
+def test_versions_restore_every_state(spark, tmp_path):
+    added = {1: {(0, -1): 2.0, (0, 7): 1.5}, 2: {(4, -1): 1.0}, 3: {(0, -1): 1.0, (0, 7): 0.5, (0, 9): 1.0}, 4: {(4, 7): 1.0, (4, -1): 1.0}, 5: {(0, 9): 0.25, (0, -1): 1.0}}
+    store = VersionStore(spark, str(tmp_path / "m"))
+    with pytest.raises(ModelNotFound):
+        store.load("multinomial")
+
+    def save(*versions):
+        steps = spark.createDataFrame([(v, *key, x) for v in versions for key, x in added[v].items()], "version long, label int, bucket int, added double")
+        store.save([(v, 1, v - 1, "multinomial", 64, False, True, v) for v in versions], steps)
+
+    save(1, 2)
+    os.rename(f"{store.root}/meta", f"{store.root}/lost")  # as if it had stopped before the description was written
+    assert store.latest() == (0, 0) and store.changes().count() == 0
+    save(1, 2, 3)
+    save(4)
+    save(5)
+    with pytest.raises(VersionExists):
+        save(5)
+    totals = {}
+    for version in added:
+        for key, x in added[version].items():
+            totals[key] = totals.get(key, 0) + x
+        assert {(r.label, r.bucket): r.total for r in store.totals(version).collect()} == totals
+        assert {(r.label, r.bucket): (r.total, r.added) for r in store.changes().where(f"version = {version}").collect()} == {k: (totals[k], x) for k, x in added[version].items()}
+    assert store.load("multinomial", 2)[1]["n_rows"] == 2
+    with pytest.raises(WrongModelKind):
+        store.load("bernoulli")
+
+
+def test_a_stopped_training_goes_on(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    whole = _model(models.multinomial_nb_fit(spark, folder))
+    assert _model(streams.resume_multinomial_after_stop(spark, folder)) == whole
+    last = {}
+    for r in sorted(streams.model_version_changes(spark, folder).collect()):
+        last[r.label, r.bucket] = round(r.total, 9)
+    assert last == {key: total for key, (total, _) in whole.items()}
+    state = streams.model_state_upsert(spark, folder).orderBy("version").collect()[-2:]
+    assert {r.label: r.n_rows for r in state} == {label: last[label, -1] for label in (0, 4)}
+    assert all(r.mass == pytest.approx(sum(t for (label, b), t in last.items() if label == r.label and b >= 0)) for r in state)
