@@ -14,6 +14,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from functools import reduce
 
 import numpy as np
@@ -28,6 +29,8 @@ from sentistream.session import materialize
 
 END = 0
 ASCII = bytes(range(128))
+#: In lower case, this letter leaves a loose dot that joins the mark after it.
+DOTTED = "İ".encode()
 
 
 class TokenMemory:
@@ -48,7 +51,7 @@ class TokenMemory:
 
     def _parts(self, text: bytes) -> list[bytes]:
         beyond = text.translate(None, ASCII)
-        if b"'" in text or b"<|" in text or beyond and not beyond.decode("utf-8", "replace").isalpha():
+        if b"'" in text or b"<|" in text or DOTTED in text or beyond and not beyond.decode("utf-8", "replace").isalpha():
             return text.split()
         return self.RUNS.findall(text.lower())
 
@@ -76,6 +79,12 @@ class TokenMemory:
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
+@lru_cache(maxsize=1)
+def token_memory(source: str) -> TokenMemory:
+    """The memory of this Python worker, which its later tasks go on using."""
+    return TokenMemory(Tokenizer.from_str(source))
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048) -> DataFrame:
     """Cut every document's tokens, with an end mark, into pieces of at most ``length``: doc_id, piece, start, length, ids_crc32.
 
@@ -88,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048) -> Da
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        memory = TokenMemory(Tokenizer.from_str(source.value))
+        memory = token_memory(source.value)
         for block in blocks(batches, 4 << 20):
             rows = []
             for doc_id, ids in zip(block["doc_id"].to_pylist(), memory.encode(block["text"].to_pylist()), strict=True):

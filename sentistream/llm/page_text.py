@@ -27,6 +27,9 @@ ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus"
     " footer form gdpr header masthead menu modal nav navbar navigation newsletter notice notices notification pagination pager popup promo"
     " promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Words that say nothing about what a compound name like comment-list marks.
+NEUTRAL_NAMES = frozenset("area articles bar block box button buttons container content inner item items links list outer panel posts section wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose marks are not judged: they hold the article itself.
 ROOTS = frozenset("html body main article".split())
 CLOSES_P = frozenset("address article blockquote div dl fieldset figure h1 h2 h3 h4 h5 h6 hr main ol p pre section table ul".split())
@@ -34,6 +37,23 @@ SPACE = re.compile(r"\s+")
 PUNCTUATION = re.compile(r"[.,;:!?、。]")
 
 
+def marks_aside(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether an element is no part of the text around it.
+
+    Inside an article, headings and its own header belong to it, and a name has
+    to speak of nothing else: ``comment-list`` marks comments, ``market-share`` nothing.
+    """
+    if any(k == "hidden" for k, _ in attrs) or tag in ASIDE and not (in_article and tag == "header"):
+        return True
+    names = [re.findall("[a-z]+", name) for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()]
+    if not in_article:
+        return any(not ASIDE_NAMES.isdisjoint(words) for words in names)
+    if tag in HEADINGS:
+        return False
+    own = ASIDE_NAMES - {"header", "footer"}
+    return any(not own.isdisjoint(words) and own.union(NEUTRAL_NAMES).issuperset(words) for words in names)
+
+
 class PageBlocks(HTMLParser):
     """Collects (path, text, characters in links) of a page's blocks; paths are numbers with a parent each."""
 
@@ -73,8 +93,7 @@ class PageBlocks(HTMLParser):
             return
         _, parent, hidden = self._open[-1]
         if not hidden and tag not in ROOTS:
-            named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-            hidden = tag in ASIDE or not named.isdisjoint(ASIDE_NAMES) or any(k == "hidden" for k, _ in attrs)
+            hidden = marks_aside(tag, attrs, bool(self._counts.get("article")))
         path = parent
         if tag not in INLINE:
             path = self._paths.setdefault((parent, tag), len(self.parents))
@@ -134,7 +153,10 @@ def main_text(html: str, threshold: float = 0.25) -> str:
     inside: dict[int, bool] = {0: top == 0}
     for path in range(1, len(page.parents)):
         inside[path] = path == top or inside[page.parents[path]]
-    return "\n\n".join(text for path, text, linked in page.blocks if (path in content or inside[path]) and linked < 0.8 * len(text))
+    # menus are links as a whole; a paragraph among others may be one
+    around = np.array(page.parents)[paths]
+    linked = np.bincount(around, [b[2] for b in page.blocks]) >= 0.8 * np.bincount(around, [len(b[1]) for b in page.blocks])
+    return "\n\n".join(text for path, text, _ in page.blocks if (path in content or inside[path]) and not linked[page.parents[path]])
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
