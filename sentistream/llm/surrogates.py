@@ -110,10 +110,12 @@ def surrogate(found: Column, key: Column) -> Column:
     family = F.initcap(syllables(keyed(key, F.lower(F.element_at(words, -1))), 1, 7))
     # long enough that thousands of people of one family stay apart
     given = F.concat(F.initcap(syllables(keyed(key, F.concat_ws("|", F.lit("given"), F.lower(F.element_at(words, 2)))), 1, 6)), F.when(found.rlike(FEMALE), "na").otherwise("n"))
-    name = F.when(F.size(words) > 2, F.concat_ws(" ", given, family)).otherwise(family)
-    name = F.when(F.element_at(words, -1) == F.upper(F.element_at(words, -1)), F.upper(name)).otherwise(name)
-    upper = (CYRILLIC[0] + CYRILLIC[0].upper(), CYRILLIC[1] + CYRILLIC[1].upper())
-    name = F.when(found.rlike(r"\p{IsCyrillic}"), F.translate(name, *upper)).otherwise(name)
+    name = F.concat(F.when(F.size(words) > 2, F.concat(given, F.lit(" "))).otherwise(""), family)
+    latin, cyrillic = (letters + letters.upper() for letters in CYRILLIC)
+    capitals, other = F.element_at(words, -1) == F.upper(F.element_at(words, -1)), found.rlike(r"\p{IsCyrillic}")
+    # one translation for script and case: the long expression above stands in the plan once
+    written = F.when(other & capitals, cyrillic.upper()).when(other, cyrillic).when(capitals, latin.upper()).otherwise(latin)
+    name = F.call_function("translate", name, F.lit(latin), written)
     return (
         F.when(found.contains("@"), F.concat(syllables(code, 1, 8), F.lit("@"), syllables(code, 17, 4), F.lit(".example.com")))
         .when(found.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), address)
