@@ -45,7 +45,7 @@ class TokenMemory:
 
     RUNS = re.compile(rb"[a-z\x80-\xff]+|[^\sa-z\x80-\xff]+")
 
-    def __init__(self, tokenizer: Tokenizer, most_parts: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, most_parts: int = 150_000):
         self.tokenizer, self.most_parts = tokenizer, most_parts
         self.known: dict[bytes, bytes] = {}
 
