@@ -148,17 +148,20 @@ def drop_stop(rows: DataFrame, col: str, lex: Lexicon) -> DataFrame:
     return joined.select(*[kept.alias(c) if c == col else F.col(c) for c in rows.columns])
 
 
-def token_rows(lemmas: DataFrame, lex: Lexicon) -> DataFrame:
-    """Feature tokens: runs of 2+ word characters in each lemma, minus stop words.
+def run_rows(lemmas: DataFrame) -> DataFrame:
+    """Runs of 2+ word characters in each lemma: ``sub`` (position inside the lemma) and ``token``.
 
-    Adds ``sub`` (position inside the lemma) and ``token``; documents without
-    tokens keep a null row so they are never lost downstream.
+    Documents without any keep a null row so they are never lost downstream.
     """
-    runs = lemmas.select(
+    return lemmas.select(
         *[c for c in lemmas.columns if c != "lemma"],
         F.posexplode_outer(T.token_runs(F.col("lemma"))).alias("sub", "token"),
     )
-    return drop_stop(runs, "token", lex)
+
+
+def token_rows(lemmas: DataFrame, lex: Lexicon) -> DataFrame:
+    """Feature tokens: the runs of each lemma (see ``run_rows``), with stop words nulled out."""
+    return drop_stop(run_rows(lemmas), "token", lex)
 
 
 def ordered_array(value_col: str, order_cols: list[str]) -> Column:

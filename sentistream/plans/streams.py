@@ -1,6 +1,6 @@
-"""Streaming jobs over the producer lines of a data folder.
+"""Streaming jobs over the producer lines and tweets of a data folder.
 
-Each job reads ``stream_lines`` as a file stream with a fixed schema, runs
+Each job reads its table as a file stream with a fixed schema, runs
 until it has caught up, and returns the table it maintains. State lives in a
 fresh folder under the session's checkpoint root, so a stopped job restarted
 with the same folder resumes where it stopped.
@@ -13,18 +13,23 @@ from pyspark.sql import functions as F
 
 from sentistream.functions.hashing import DEFAULT_WIDTH
 from sentistream.plans.clusters import fit_shared_centres
-from sentistream.plans.inputs import Inputs
+from sentistream.plans.corpus import VALID
+from sentistream.plans.inputs import TWEET_KEY, Inputs, vectors_of
 from sentistream.plans.models import fit_bernoulli, fit_multinomial
 from sentistream.session import new_work_dir
 from sentistream.streaming import counts as running
 from sentistream.streaming import jobs
+from sentistream.streaming.drift import TokenCounts, drift
+from sentistream.streaming.hashtags import HashtagSentiment
 from sentistream.streaming.ingest import StreamIngest
 from sentistream.streaming.live import LiveEvaluation
 from sentistream.streaming.models import ModelStore
-from sentistream.streaming.source import line_stream, run_until_caught_up
+from sentistream.streaming.source import line_stream, run_until_caught_up, tweet_stream
+from sentistream.streaming.store import write_part
 from sentistream.streaming.versions import VersionStore, VersionTrainer
 
 LINE_FILE = "stream_lines.parquet"
+TWEET_FILE = "tweets.parquet"
 
 
 class StreamJob:
@@ -294,3 +299,37 @@ def running_class_counts(spark: SparkSession, root: str) -> DataFrame:
     (stream.writeStream.outputMode("complete").foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     return spark.read.parquet(out)
+
+
+def language_drift_watch(spark: SparkSession, root: str, work: str | None = None, **kw) -> DataFrame:
+    """Per batch: how many of its words the training data lacks, and how surprising its wording is."""
+    job = StreamJob(spark, root, "language-drift", work, **kw)
+    counts = TokenCounts(spark, f"{job.work}/token-counts", job.inp.lexicon)
+    job.run(job.ingest(counts))
+    report = f"{job.work}/drift"
+    write_part(drift(counts.read()), report)
+    return spark.read.parquet(report)
+
+
+def save_corpus_model(spark: SparkSession, root: str, path: str) -> None:
+    """Fit the multinomial model on the labelled training tweets and save it as version 1 of a model folder."""
+    inp = Inputs(spark, root)
+    train = inp.tweets().where((F.col("split") == "train") & F.col("score").isin(*VALID))
+    train = train.select("tweet_id", F.col("score").cast("int").alias("label"), F.col("tweet").alias("text"))
+    ModelStore(spark, path).save(1, fit_multinomial(vectors_of(train, TWEET_KEY, inp.lexicon, partitioned=True)), dict(
+        run_id=None, batch_id=None, kind="multinomial", width=DEFAULT_WIDTH, signed=False, normalized=True, n_rows=train.count()))
+
+
+def follow_hashtags(spark: SparkSession, folder: str, sink: HashtagSentiment, checkpoint: str, file_glob: str = TWEET_FILE,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score the tweets that have come since the last call with the same checkpoint; returns the whole trend."""
+    run_until_caught_up(tweet_stream(spark, folder, file_glob, max_files_per_trigger), sink, checkpoint)
+    return sink.trend()
+
+
+def hashtag_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per hashtag and day: how positive its tweets are, against the week before."""
+    work = new_work_dir(spark, "hashtags")
+    save_corpus_model(spark, root, f"{work}/model")
+    sink = HashtagSentiment(spark, f"{work}/model", f"{work}/scored", Inputs(spark, root).lexicon)
+    return follow_hashtags(spark, root, sink, f"{work}/checkpoint")

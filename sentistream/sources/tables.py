@@ -19,6 +19,9 @@ STOP_WORDS = "stop_words"
 STREAM_LINES_SCHEMA = (
     "line_id bigint, run_id bigint, seq bigint, received_at timestamp, value string"
 )
+TWEETS_SCHEMA = (
+    "tweet_id bigint, score int, posted_at timestamp, query_flag string, user_name string, tweet string, split string"
+)
 
 
 def table_path(root: str, name: str) -> str:

@@ -1,4 +1,4 @@
-"""The producer-line stream and the loop that runs its micro-batches."""
+"""The streams of producer lines and tweets, and the loop that runs their micro-batches."""
 
 from __future__ import annotations
 
@@ -6,20 +6,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentistream.sources.tables import STREAM_LINES_SCHEMA
+from sentistream.sources.tables import STREAM_LINES_SCHEMA, TWEETS_SCHEMA
 
 LINE_FILES = "stream_lines*.parquet"
+TWEET_FILES = "tweets*.parquet"
 
 
-def line_stream(spark: SparkSession, folder: str, file_glob: str = LINE_FILES,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of producer lines from Parquet files in ``folder``, with a fixed schema."""
-    reader = spark.readStream.schema(STREAM_LINES_SCHEMA).option("pathGlobFilter", file_glob)
+def _file_stream(spark: SparkSession, folder: str, schema: str, file_glob: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def line_stream(spark: SparkSession, folder: str, file_glob: str = LINE_FILES,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of producer lines from Parquet files in ``folder``, with a fixed schema."""
+    return _file_stream(spark, folder, STREAM_LINES_SCHEMA, file_glob, max_files_per_trigger)
+
+
+def tweet_stream(spark: SparkSession, folder: str, file_glob: str = TWEET_FILES,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of tweets from Parquet files in ``folder``, with a fixed schema."""
+    return _file_stream(spark, folder, TWEETS_SCHEMA, file_glob, max_files_per_trigger)
+
+
 def run_until_caught_up(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                         trigger_seconds: float | None = None) -> None:
     """Run ``fn`` on every micro-batch; process what is there now, then stop.
