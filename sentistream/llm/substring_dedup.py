@@ -21,6 +21,7 @@ from sentistream.llm.words import blocks, hashes, mixed, pack, record_batch, shi
 
 SHARD_BYTES = 8 << 20
 BLOBS = pa.schema([("shard", pa.int32()), ("text", pa.binary()), ("data", pa.binary())])
+PARTS = pa.schema([("part", pa.int32()), ("data", pa.binary())])
 SPANS = pa.schema([("doc_id", pa.int64()), ("spans", pa.list_(pa.int32()))])
 
 
@@ -95,7 +96,7 @@ def smallest_owner(texts: list[bytes], owners: np.ndarray, window: int) -> tuple
     return found, first
 
 
-def _spans(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Table:
+def _by_document(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Table:
     """One row per document with its spans as start, stop, start, stop and so on."""
     order = np.lexsort((start, doc))
     doc, flat = doc[order], np.column_stack([start[order], stop[order]]).astype(np.int32).ravel()
@@ -103,6 +104,15 @@ def _spans(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Table:
     return pa.table([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(np.append(first, len(doc)) * 2, pa.int32()), pa.array(flat))], schema=SPANS)
 
 
+def _by_part(parts: int, doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.Table:
+    """The spans packed into one row for each part of all documents."""
+    part = (mixed(doc) % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((start, doc, part))
+    edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=parts)).tolist()
+    rows = [(int(part[order[a]]), pack(*(c[order[a:b]] for c in (doc, start.astype(np.int32), stop.astype(np.int32))))) for a, b in zip(edges, edges[1:], strict=False)]
+    return pa.Table.from_batches([record_batch(rows, PARTS)])
+
+
 def _segments(words: list[bytes], doc: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, end and smallest hash of each run of windows that share that hash."""
     runs = shingles(hashes(words), 3)
@@ -201,10 +211,17 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
                 new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (step[1:] != step[:-1] + 1))[: len(row)])
                 last = np.append(new[1:], len(row))[: len(new)] - 1
                 known.append([owner[row[new]], start[row[new]] + step[new], start[row[new]] + step[last] + window])
-        return _spans(*(np.concatenate([k[i] for k in known]) for i in range(3)))
+        return _by_part(shards, *(np.concatenate([k[i] for k in known]) for i in range(3)))
+
+    def gather(table: pa.Table) -> pa.Table:
+        found = [unpack(d, np.int64, np.int32, np.int32) for d in table["data"].to_pylist()]
+        return _by_document(*(np.concatenate(c) for c in zip(*found, strict=True)))
 
-    found = text_bytes(docs).mapInArrow(read, "shard int, text binary, data binary").groupBy("shard").applyInArrow(search, "doc_id long, spans array<int>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return (
+        text_bytes(docs).mapInArrow(read, "shard int, text binary, data binary")
+        .groupBy("shard").applyInArrow(search, "part int, data binary")
+        .groupBy("part").applyInArrow(gather, "doc_id long, spans array<int>")
+    )
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
