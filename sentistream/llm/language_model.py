@@ -13,7 +13,7 @@ meet by their context first, then by their word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -73,7 +73,7 @@ class Tokens:
 
     ``number`` and ``context`` are the places of the word and the one before it
     among the frequent words, 0 for others. ``key`` leads a pair to its shard:
-    the hash of a rare context, else that of a rare word, else that of the pair.
+    the hash of a rare context, else that of a rare word, else that of ``other``.
     ``other`` tells the pairs of one key apart: by the word's hash where both
     are rare (``lone``), else by the two places.
     """
@@ -95,13 +95,64 @@ def read_tokens(texts: list[bytes], counts: Counts) -> Tokens:
     number = places(counts.words, word)
     context = np.concatenate([places(counts.words, before[:1]), number[:-1]])
     lone = (number == 0) & (context == 0)
-    key = np.where(context == 0, before, np.where(number == 0, word, mixed(word + mixed(before))))
     other = np.where(lone, word, (number << 32 | context).astype(np.uint64))
+    key = np.where(context == 0, before, np.where(number == 0, word, mixed(other)))
     return Tokens(word, np.repeat(np.arange(len(texts)), [len(w) + 1 for w in split]), number, context, key, other, lone)
 
 
-def _by_shard(shards: int, key: np.ndarray, *columns: np.ndarray) -> list[tuple]:
-    """Rows of (shard, False, packed arrays), sorted by key."""
+def _planes(values: np.ndarray) -> np.ndarray:
+    """The first bytes of all values, then the second ones and so on, which compress better."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+
+
+def _from_planes(planes: np.ndarray, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(planes.reshape(size, len(planes) // size).T.tobytes(), kind)
+
+
+def _steps(ascending: np.ndarray) -> np.ndarray:
+    return _planes(np.diff(ascending, prepend=np.uint64(0)))
+
+
+def _from_steps(planes: np.ndarray) -> np.ndarray:
+    return np.cumsum(_from_planes(planes, np.uint64), dtype=np.uint64)
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
+
+def pack_pairs(key: np.ndarray, other: np.ndarray, lone: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Compress rows of word pairs, in any order: each pair once, and no key that follows from ``other``."""
+    derived = ~lone & (key == mixed(other))
+    order = np.lexsort((other, np.where(derived, np.uint64(0), key), ~derived))
+    n = np.count_nonzero(derived)
+    key, other, lone = key[order], other[order], lone[order]
+    new = _starts(key, other)
+    n = np.count_nonzero(new[:n])
+    key, other, lone = key[new], other[new], lone[new]
+    new_key = _starts(key[n:])
+    names, place = np.unique(other[n:], return_inverse=True)
+    return pack(np.packbits(new), _steps(other[:n]), np.packbits(new_key), _steps(key[n:][new_key]), _steps(names),
+                _planes(place.astype(np.uint32)), lone, *(_planes(c[order]) for c in columns))
+
+
+def unpack_pairs(value: bytes, *kinds: type) -> list[np.ndarray]:
+    """Key, other, lone and the columns of these types that ``pack_pairs`` compressed."""
+    new, derived, new_key, keys, names, place, lone, *columns = unpack(value, *[np.uint8] * (7 + len(kinds)))
+    columns = [_from_planes(c, kind) for c, kind in zip(columns, kinds, strict=True)]
+    derived, place = _from_steps(derived), _from_planes(place, np.uint32)
+    other = np.concatenate([derived, _from_steps(names)[place]])
+    key = np.concatenate([mixed(derived), _from_steps(keys)[np.cumsum(np.unpackbits(new_key, count=len(place)), dtype=np.int64) - 1]])
+    row = np.cumsum(np.unpackbits(new, count=len(columns[0])), dtype=np.int64) - 1
+    return [key[row], other[row], lone.astype(bool)[row], *columns]
+
+
+def _by_shard(shards: int, key: np.ndarray, *columns: np.ndarray, pack: Callable[..., bytes] = pack) -> list[tuple]:
+    """Rows of (shard, False, packed arrays), dealt by key."""
     order = np.argsort(key, kind="stable")
     key, columns = key[order], [c[order] for c in columns]
     edges = np.searchsorted(key, (np.arange(1, shards, dtype=object) * 2**64 // shards).astype(np.uint64))
@@ -198,14 +249,14 @@ def _count_pairs(docs: DataFrame, shards: int, share: float, counts: Counts) ->
         for block in blocks(batches):
             t = read_tokens(block["text"].to_pylist(), counts)
             first, group = _sum_by(t.key, t.other)
-            yield record_batch(_by_shard(shards, t.key[first], t.other[first], t.lone[first], np.bincount(group).astype(np.int32)), BLOBS)
+            yield record_batch(_by_shard(shards, t.key[first], t.other[first], t.lone[first], np.bincount(group).astype(np.int32), pack=pack_pairs), BLOBS)
 
     def tallied(code: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         code, group = np.unique(code * BIN_LIMIT + _bin((word - 1) / max(1, counts.tokens - 1)) + 1, return_inverse=True)
         return code, np.bincount(group, n, len(code)).astype(np.int64)
 
     def by_context(table: pa.Table) -> pa.Table:
-        parts = [unpack(d, np.uint64, np.uint64, bool, np.int32) for d in table["data"].to_pylist()]
+        parts = [unpack_pairs(d, np.int32) for d in table["data"].to_pylist()]
         p, _ = _meet(counts, *(np.concatenate([part[i] for part in parts]) for i in range(4)))
         code = buckets(p.context).astype(np.int64) * BIN_LIMIT + _bin((p.pair - 1) / np.maximum(1, p.context - 1)) + 1
         known = p.number > 0
@@ -275,7 +326,7 @@ def score_texts(docs: DataFrame, training: Column, share: float = 2e-5) -> DataF
             sums = [np.bincount(t.doc[here], v, size) for v in (counts.base(word), score)]
             own = pack(ids, np.bincount(t.doc, minlength=size), np.bincount(t.doc[here], minlength=size), *sums)
             away = ~here
-            rows = _by_shard(shards, t.key[away], t.other[away], t.lone[away], ids[t.doc[away]], known[t.doc[away]])
+            rows = _by_shard(shards, t.key[away], t.other[away], t.lone[away], ids[t.doc[away]], known[t.doc[away]], pack=pack_pairs)
             yield record_batch([*rows, (int(ids[0]) % shards, True, own)], BLOBS)
 
     def summed(doc: np.ndarray, pair: np.ndarray, word: np.ndarray, context: np.ndarray) -> list[np.ndarray]:
@@ -283,14 +334,14 @@ def score_texts(docs: DataFrame, training: Column, share: float = 2e-5) -> DataF
         scores = [np.bincount(of, v, len(ids)) for v in (counts.base(word), np.log10(counts.probability(pair, word, context)))]
         return [ids, np.zeros(len(ids), np.int64), np.bincount(of, word > 0, len(ids)).astype(np.int64), *scores]
 
-    def split(table: pa.Table, *kinds: type) -> tuple[list, list]:
+    def split(table: pa.Table, unpack_tokens: Callable[..., list], *kinds: type) -> tuple[list, list]:
         """Sums per document, and the columns of the tokens that still need counts."""
         rows = list(zip(table["own"].to_pylist(), table["data"].to_pylist(), strict=True))
-        parts = [unpack(d, *kinds) for own, d in rows if not own]
+        parts = [unpack_tokens(d, *kinds) for own, d in rows if not own]
         return [unpack(d, np.int64, np.int64, np.int64, float, float) for own, d in rows if own], [np.concatenate(c) for c in zip(*parts, strict=True)]
 
     def by_context(table: pa.Table) -> pa.Table:
-        sums, tokens = split(table, np.uint64, np.uint64, bool, np.int64, bool)
+        sums, tokens = split(table, unpack_pairs, np.int64, bool)
         rows = []
         if tokens:
             key, other, lone, doc, known = tokens
@@ -304,7 +355,7 @@ def score_texts(docs: DataFrame, training: Column, share: float = 2e-5) -> DataF
         return pa.Table.from_batches([record_batch([*rows, *((shard, True, pack(*s)) for s in sums)], BLOBS)])
 
     def by_word(table: pa.Table) -> pa.Table:
-        sums, tokens = split(table, np.uint64, np.int32, np.int64, np.int64, bool)
+        sums, tokens = split(table, unpack, np.uint64, np.int32, np.int64, np.int64, bool)
         if tokens:
             word, pair, context, doc, known = tokens
             same = np.unique(word, return_inverse=True)[1]
