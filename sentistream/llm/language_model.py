@@ -151,6 +151,17 @@ def unpack_pairs(value: bytes, *kinds: type) -> list[np.ndarray]:
     return [key[row], other[row], lone.astype(bool)[row], *columns]
 
 
+def pack_keyed(key: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Compress rows in which equal keys follow each other."""
+    return pack(key, *(_planes(c) for c in columns))
+
+
+def unpack_keyed(value: bytes, key_kind: type, *kinds: type) -> list[np.ndarray]:
+    """The arrays that ``pack_keyed`` compressed, given their types."""
+    key, *columns = unpack(value, key_kind, *[np.uint8] * len(kinds))
+    return [key, *(_from_planes(c, kind) for c, kind in zip(columns, kinds, strict=True))]
+
+
 def _by_shard(shards: int, key: np.ndarray, *columns: np.ndarray, pack: Callable[..., bytes] = pack) -> list[tuple]:
     """Rows of (shard, False, packed arrays), dealt by key."""
     order = np.argsort(key, kind="stable")
@@ -340,6 +351,11 @@ def score_texts(docs: DataFrame, training: Column, share: float = 2e-5) -> DataF
         parts = [unpack_tokens(d, *kinds) for own, d in rows if not own]
         return [unpack(d, np.int64, np.int64, np.int64, float, float) for own, d in rows if own], [np.concatenate(c) for c in zip(*parts, strict=True)]
 
+    def added(sums: list) -> list[np.ndarray]:
+        ids, of = np.unique(np.concatenate([s[0] for s in sums]), return_inverse=True)
+        total = [np.bincount(of, np.concatenate([s[i] for s in sums]), len(ids)) for i in range(1, 5)]
+        return [ids, *(t.astype(np.int64) for t in total[:2]), *total[2:]]
+
     def by_context(table: pa.Table) -> pa.Table:
         sums, tokens = split(table, unpack_pairs, np.int64, bool)
         rows = []
@@ -350,25 +366,29 @@ def score_texts(docs: DataFrame, training: Column, share: float = 2e-5) -> DataF
             at = group[done]
             sums.append(summed(doc[done], p.pair[at], counts.word_counts[p.number[at]], p.context[at]))
             at = group[~done]
-            rows = _by_shard(shards, p.word[at], p.pair[at].astype(np.int32), p.context[at], doc[~done], known[~done])
+            rows = _by_shard(shards, p.word[at], p.pair[at].astype(np.int32), p.context[at], doc[~done], known[~done], pack=pack_keyed)
         shard = table["shard"][0].as_py()
         return pa.Table.from_batches([record_batch([*rows, *((shard, True, pack(*s)) for s in sums)], BLOBS)])
 
     def by_word(table: pa.Table) -> pa.Table:
-        sums, tokens = split(table, unpack, np.uint64, np.int32, np.int64, np.int64, bool)
+        sums, tokens = split(table, unpack_keyed, np.uint64, np.int32, np.int64, np.int64, bool)
         if tokens:
             word, pair, context, doc, known = tokens
             same = np.unique(word, return_inverse=True)[1]
             sums.append(summed(doc, pair, np.bincount(same, known)[same], context))
-        ids, of = np.unique(np.concatenate([s[0] for s in sums]), return_inverse=True)
-        total = [np.bincount(of, np.concatenate([s[i] for s in sums]), len(ids)) for i in range(1, 5)]
-        return pa.table(dict(zip(names, (ids, *(t.astype(np.int64) for t in total[:2]), *total[2:]), strict=True)))
+        ids, *total = added(sums)
+        rows = _by_shard(shards, mixed(ids), ids, *total, pack=lambda _, *columns: pack_keyed(*columns))
+        return pa.Table.from_batches([record_batch(rows, BLOBS)])
+
+    def by_document(table: pa.Table) -> pa.Table:
+        sums = [unpack_keyed(d, np.int64, np.int64, np.int64, float, float) for d in table["data"].to_pylist()]
+        return pa.table(dict(zip(names, added(sums), strict=True)))
 
     names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
     parts = text_bytes(docs.withColumn("taught", training), "taught").mapInArrow(read, "shard int, own boolean, data binary")
     return (
         parts.groupBy("shard").applyInArrow(by_context, "shard int, own boolean, data binary")
-        .groupBy("shard").applyInArrow(by_word, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-        .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in names[1:]))
+        .groupBy("shard").applyInArrow(by_word, "shard int, own boolean, data binary")
+        .groupBy("shard").applyInArrow(by_document, "doc_id long, n_tokens long, n_known long, base_score double, score double")
         .select("doc_id", "n_tokens", "n_known", F.lit(counts.tokens).cast("long").alias("train_tokens"), "base_score", "score")
     )
