@@ -13,10 +13,12 @@ TWEET_FILES = "tweets*.parquet"
 
 
 def _file_stream(spark: SparkSession, folder: str, schema: str, file_glob: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Stream of the tables in ``folder`` that ``file_glob`` names, each a Parquet file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # in braces a plain name is a pattern too: Spark takes any other path for a folder
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
 
 
 def line_stream(spark: SparkSession, folder: str, file_glob: str = LINE_FILES,

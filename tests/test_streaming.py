@@ -10,6 +10,7 @@ from sentistream.plans import models, streams
 from sentistream.plans.inputs import Inputs
 from sentistream.streaming import jobs
 from sentistream.streaming.models import ModelNotFound, ModelStore, VersionExists, WrongModelKind
+from sentistream.streaming.source import run_until_caught_up, tweet_stream
 from sentistream.streaming.versions import VersionStore
 
 
@@ -55,6 +56,20 @@ def test_multinomial_stream_equals_fit_and_resumes(spark, data_dir, split_dir):
     assert _model(store.load("multinomial")[0]) == static
 
 
+def test_streams_read_tables_of_several_part_files(spark, data_dir):
+    src, dst = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in os.listdir(src):
+        if name not in ("stream_lines.parquet", "tweets.parquet"):
+            os.symlink(f"{src}/{name}", f"{dst}/{name}")
+    for name in ("stream_lines", "tweets"):
+        spark.read.parquet(f"{src}/{name}.parquet").repartition(3).write.parquet(f"{dst}/{name}.parquet")
+    counts = sorted(streams.running_class_counts(spark, dst).collect())
+    assert counts and counts == sorted(streams.running_class_counts(spark, src).collect())
+    seen = []
+    run_until_caught_up(tweet_stream(spark, dst), lambda df, epoch: seen.append(df.count()), tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert sum(seen) == pq.read_metadata(f"{src}/tweets.parquet").num_rows
+
+
 def test_partial_version_is_never_loaded(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path / "m"))
     with pytest.raises(ModelNotFound):
